@@ -33,11 +33,11 @@ RUN_DATE_PARTITIONS = ("year", "month", "day")
 WRITE_MODES = ("append", "replace_partition", "overwrite", "ignore", "error")
 
 
-def _q(name: str) -> str:
+def quote_name(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def _sql_str(value: str) -> str:
+def sql_string(value: str) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -69,8 +69,8 @@ def current_database(spark: SparkSession, database: str) -> Iterator[None]:
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    loc = f" LOCATION {_sql_str(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)}{loc}")
+    loc = f" LOCATION {sql_string(location)}" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)}{loc}")
 
 
 def table_exists(spark: SparkSession, database: str, table: str) -> bool:
@@ -96,9 +96,9 @@ def ensure_table(
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols + part_fields)
         parts = ", ".join(f"`{c}`" for c in partition_cols)
         spark.sql(
-            f"CREATE TABLE {_q(name)} ({cols}) USING {file_format} "
+            f"CREATE TABLE {quote_name(name)} ({cols}) USING {file_format} "
             + (f"PARTITIONED BY ({parts}) " if partition_cols else "")
-            + f"LOCATION {_sql_str(path)}"
+            + f"LOCATION {sql_string(path)}"
         )
         if partition_cols:
             recover_partitions(spark, name)
@@ -154,10 +154,10 @@ def save_table(
         data_cols = [c for c in columns if c not in partition_cols]
         view = unique_name("vatio_insert")
         df.select(*data_cols).createOrReplaceTempView(view)
-        spec = ", ".join(f"`{c}` = {_sql_str(partition_values[c])}" for c in partition_cols)
+        spec = ", ".join(f"`{c}` = {sql_string(partition_values[c])}" for c in partition_cols)
         try:
             spark.sql(
-                f"INSERT OVERWRITE TABLE {_q(name)} PARTITION ({spec}) "
+                f"INSERT OVERWRITE TABLE {quote_name(name)} PARTITION ({spec}) "
                 f"SELECT {', '.join(f'`{c}`' for c in data_cols)} FROM `{view}`"
             )
         finally:
@@ -189,11 +189,12 @@ def register_existing_table(
     if not spark.catalog.tableExists(name):
         parts = ", ".join(f"`{c}`" for c in partition_cols)
         spark.sql(
-            f"CREATE TABLE {_q(name)} ({schema_ddl}) USING {file_format} "
+            f"CREATE TABLE {quote_name(name)} ({schema_ddl}) USING {file_format} "
             + (f"PARTITIONED BY ({parts}) " if partition_cols else "")
-            + f"LOCATION {_sql_str(path)}"
+            + f"LOCATION {sql_string(path)}"
         )
-    if partition_cols:
+    partitioned = any(c.isPartition for c in spark.catalog.listColumns(name))
+    if partition_cols and partitioned:
         recover_partitions(spark, name)
     return name
 

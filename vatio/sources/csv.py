@@ -100,20 +100,21 @@ def _field_count(record):
     return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
 
 
-def read_csv_with_quarantine(
-    spark: SparkSession, path: str, schema: T.StructType
+def split_csv_records(
+    spark: SparkSession, path: str | list[str], schema: T.StructType, output: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Read CSV files and split well-formed records from malformed ones.
+    """Read CSV files once and split well-formed records from malformed ones.
 
     A record is malformed when it has more or fewer fields than the schema (reason
     ``field_count``) or when a field cannot be read as its declared type, such as an id
     that is not a whole number in the 64-bit range (reason ``bad_id``); the field count
     is checked first. Empty fields are null and never malformed.
 
-    Returns ``(clean, quarantine)``: clean holds the well-formed records typed by
-    ``schema``; quarantine holds file_name (base name of the file), record (the raw text
+    Both kinds are written in one pass to ``output`` (a new folder), partitioned by
+    status: ``status=clean`` holds the well-formed records typed by ``schema`` and
+    ``status=quarantine`` holds file_name (base name of the file), record (the raw text
     without its final line break), reason, and file_position, which orders the records
-    of one file as they appear in it.
+    of one file as they appear in it. Returns ``(clean, quarantine)`` read back.
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
     raw = (
@@ -121,17 +122,33 @@ def read_csv_with_quarantine(
         .schema(with_corrupt)
         .csv(path)
     )
-    clean = raw.where(F.col(_CORRUPT).isNull()).select(*[f.name for f in schema.fields])
+    bad = F.col(_CORRUPT).isNotNull()
     record = F.regexp_replace(F.col(_CORRUPT), r"\r?\n$", "")
-    quarantine = (
-        raw.where(F.col(_CORRUPT).isNotNull())
-        .select(
-            F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
-            record.alias("record"),
-            F.when(_field_count(record) != len(schema.fields), F.lit("field_count"))
-            .otherwise(F.lit("bad_id"))
-            .alias("reason"),
-            F.monotonically_increasing_id().alias("file_position"),
+    tagged = raw.select(
+        *[F.when(~bad, F.col(f.name)).alias(f.name) for f in schema.fields],
+        F.when(bad, F.element_at(F.split(F.input_file_name(), "/"), -1)).alias("file_name"),
+        record.alias("record"),
+        F.when(bad & (_field_count(record) != len(schema.fields)), F.lit("field_count"))
+        .when(bad, F.lit("bad_id"))
+        .alias("reason"),
+        F.when(bad, F.monotonically_increasing_id()).alias("file_position"),
+        F.when(bad, F.lit("quarantine")).otherwise(F.lit("clean")).alias("status"),
+    )
+    tagged.write.partitionBy("status").parquet(output)
+    stored = spark.read.schema(
+        T.StructType(
+            list(schema.fields)
+            + [
+                T.StructField("file_name", T.StringType()),
+                T.StructField("record", T.StringType()),
+                T.StructField("reason", T.StringType()),
+                T.StructField("file_position", T.LongType()),
+                T.StructField("status", T.StringType()),
+            ]
         )
+    ).parquet(output)
+    clean = stored.where(F.col("status") == "clean").select(*[f.name for f in schema.fields])
+    quarantine = stored.where(F.col("status") == "quarantine").select(
+        "file_name", "record", "reason", "file_position"
     )
     return clean, quarantine
