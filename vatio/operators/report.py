@@ -4,7 +4,8 @@ names, newest transaction date first.
 Semantics: each transaction row pairs with every customer row of equal cliente_id whose
 nombre is not null, and with every supplier row of equal proveedor_id (or a null
 supplier name when none matches). Nothing is deduplicated, so repeated rows and repeated
-loads multiply. Order: fecha descending with null dates last, then transaccion_id.
+loads multiply. Order: fecha descending with null dates last, then transaccion_id (then the other
+columns, so that equal rows come in a reproducible order).
 
 Plan: the left join to customers followed by the not-null filter is planned as an inner
 join; both joins are equi-joins on one key that adaptive execution broadcasts when a
@@ -45,7 +46,9 @@ FROM {transactions} t
 LEFT JOIN {customers} c ON t.cliente_id = c.cliente_id
 LEFT JOIN {suppliers} p ON t.proveedor_id = p.proveedor_id
 WHERE c.nombre IS NOT NULL
-ORDER BY t.fecha DESC NULLS LAST, t.transaccion_id ASC
+ORDER BY t.fecha DESC NULLS LAST, t.transaccion_id ASC,
+    nombre_cliente ASC NULLS LAST, nombre_proveedor ASC NULLS LAST,
+    t.valor ASC NULLS LAST, t.consumo_kwh ASC NULLS LAST
 """
 
 
@@ -81,8 +84,13 @@ def join_suppliers(tx: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 
 def order_by_date_desc(df: DataFrame) -> DataFrame:
-    """Newest transaction date first, null dates last, then by transaccion_id."""
-    return df.orderBy(F.desc_nulls_last("fecha"), F.asc("transaccion_id"))
+    """Newest transaction date first, null dates last, then by transaccion_id; rows equal
+    in both follow the remaining columns, so a top-k cut is reproducible."""
+    return df.orderBy(
+        F.desc_nulls_last("fecha"),
+        F.asc("transaccion_id"),
+        *[F.asc_nulls_last(c) for c in ("nombre_cliente", "nombre_proveedor", "valor", "consumo_kwh") if c in df.columns],
+    )
 
 
 def top_k_recent(df: DataFrame, k: int = 100) -> DataFrame:

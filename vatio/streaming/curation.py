@@ -81,6 +81,15 @@ def _ddl(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
+def _register_sink_table(spark: SparkSession, layout: TableLayout, table: str, df: DataFrame) -> None:
+    """Catalog entry over a file-sink folder, made before the first batch so the catalog
+    keeps the declared schema (year/month/day as text). Reads of it go through the
+    sink's metadata log, which lists committed batches only."""
+    register_existing_table(
+        spark, layout.database, table, layout.path(table), _ddl(df), partition_cols=()
+    )
+
+
 def stream_curate_transactions(
     spark: SparkSession,
     landing: str,
@@ -99,13 +108,9 @@ def stream_curate_transactions(
     curated = cleaning.curate_transactions_frame(
         read_landing(spark, landing, exports.TRANSACTIONS, file_format), d
     )
+    _register_sink_table(spark, layout, TRANSACTIONS_TABLE, curated)
     query = _file_sink(curated, layout.path(TRANSACTIONS_TABLE), checkpoint, available_now)
-    query = _run(query, wait)
-    if wait:
-        register_existing_table(
-            spark, layout.database, TRANSACTIONS_TABLE, layout.path(TRANSACTIONS_TABLE), _ddl(curated)
-        )
-    return query
+    return _run(query, wait)
 
 
 def stream_curate_customers(
@@ -129,18 +134,12 @@ def stream_curate_customers(
         quality.customer_rejects(read_landing(spark, landing, exports.CUSTOMERS, file_format)), d
     )
     cp = checkpoint.rstrip("/")
+    _register_sink_table(spark, layout, CUSTOMERS_TABLE, good)
+    _register_sink_table(spark, layout, CUSTOMER_REJECTS_TABLE, rejected)
     q_good = _file_sink(good, layout.path(CUSTOMERS_TABLE), f"{cp}/curated", available_now)
     q_bad = _file_sink(rejected, layout.path(CUSTOMER_REJECTS_TABLE), f"{cp}/rejects", available_now)
     _run(q_good, wait)
     _run(q_bad, wait)
-    if wait:
-        register_existing_table(
-            spark, layout.database, CUSTOMERS_TABLE, layout.path(CUSTOMERS_TABLE), _ddl(good)
-        )
-        register_existing_table(
-            spark, layout.database, CUSTOMER_REJECTS_TABLE, layout.path(CUSTOMER_REJECTS_TABLE),
-            _ddl(rejected),
-        )
     return q_good, q_bad
 
 
