@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # A date yyyy-m-d (month and day of one or two digits) at the start of the text, alone
 # or followed by a space or a "T" and anything; white space around it is ignored.
 DATE_PATTERN = r"(?s)^\s*([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T].*)?\s*$"
+# The same rule capturing the whole date, so one regex evaluation reads it.
+_DATE_PART = r"(?s)^\s*([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[ T].*)?\s*$"
 
 
 def _col(c: str | Column) -> Column:
@@ -22,11 +24,12 @@ def text_date(c: str | Column) -> Column:
     Impossible dates ("2024-02-30"), other layouts ("07/05/2024") and other text give
     null. Date and timestamp columns are truncated to their date directly."""
     s = _col(c).cast("string")
-    matched = s.rlike(DATE_PATTERN)
-    y = F.regexp_extract(s, DATE_PATTERN, 1)
-    m = F.lpad(F.regexp_extract(s, DATE_PATTERN, 2), 2, "0")
-    d = F.lpad(F.regexp_extract(s, DATE_PATTERN, 3), 2, "0")
-    return F.when(matched, F.concat_ws("-", y, m, d).try_cast("date"))
+    parts = F.split(F.regexp_extract(s, _DATE_PART, 1), "-")
+    padded = F.concat_ws(
+        "-", parts[0], F.lpad(parts[1], 2, "0"), F.lpad(parts[2], 2, "0")
+    )
+    # no match extracts "" and gives null; impossible dates fail the cast and give null
+    return F.when(F.size(parts) == 3, padded.try_cast("date"))
 
 
 def as_date(c: str | Column, data_type: str = "string") -> Column:

@@ -60,8 +60,8 @@ def number_word_value(c: str | Column) -> Column:
 def decimal_text_value(c: str | Column) -> Column:
     """The number written as decimal text with a comma or dot decimal mark, else null."""
     dotted = F.translate(_col(c), ",", ".")
-    trimmed = F.regexp_replace(dotted, r"^\s+|\s+$", "")
-    return F.when(dotted.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
+    # Spark's cast trims the surrounding white space the pattern allows
+    return F.when(dotted.rlike(NUMBER_PATTERN), dotted.try_cast("double"))
 
 
 def text_number(c: str | Column, dtype: str = "float") -> Column:

@@ -51,19 +51,34 @@ def export_path(export_dir: str, table: str, fmt: str = "parquet") -> str:
     return f"{export_dir.rstrip('/')}/{table}.{fmt}"
 
 
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give an input read as fewer splits than the cluster has cores one round-robin
+    shuffle, so the per-row cleaning runs on every core.
+
+    An export delivered as one unsplittable file (a single Parquet row group, a
+    multi-line CSV) is otherwise cleaned by one task. Inputs with enough splits, which
+    is every input of real size, are returned unchanged: no shuffle is added."""
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def read_export(
-    spark: SparkSession, export_dir: str, table: str, fmt: str = "parquet"
+    spark: SparkSession, export_dir: str, table: str, fmt: str = "parquet", spread: bool = True
 ) -> DataFrame:
     """Read one raw table of an export folder under its declared schema."""
     schema = RAW_SCHEMAS[table]
     path = export_path(export_dir, table, fmt)
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
-    if fmt == "csv":
+        df = spark.read.schema(schema).parquet(path)
+    elif fmt == "csv":
         from vatio.sources.csv import read_csv
 
-        return read_csv(spark, path, schema=schema)
-    raise ValueError(f"unsupported export format: {fmt}")
+        df = read_csv(spark, path, schema=schema)
+    else:
+        raise ValueError(f"unsupported export format: {fmt}")
+    return spread_small_input(df) if spread else df
 
 
 def read_customers(spark: SparkSession, export_dir: str, fmt: str = "parquet") -> DataFrame:
