@@ -36,3 +36,22 @@ def raw_frames(spark):
 
 def layout(spark):
     return sandbox_layout(spark)
+
+
+def same_rows(got, want, rel=1e-6):
+    """True when two lists of rows are equal as multisets (floats within ``rel``)."""
+    import math
+
+    def key(row):
+        return tuple((v is None, f"{v:.5g}" if isinstance(v, float) else str(v)) for v in row)
+
+    if len(got) != len(want):
+        return False
+    for a, b in zip(sorted(got, key=key), sorted(want, key=key)):
+        for x, y in zip(a, b):
+            if isinstance(x, (int, float)) and isinstance(y, (int, float)):
+                if not math.isclose(float(x), float(y), rel_tol=rel, abs_tol=1e-9):
+                    return False
+            elif x != y:
+                return False
+    return True
