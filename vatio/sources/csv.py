@@ -70,10 +70,10 @@ def read_csv(
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "error", sep: str = ",") -> None:
     """Write a DataFrame as CSV with a header into its own folder, so that ``read_csv``
-    with the same schema gives back the same rows."""
-    df.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
+    with the same schema and separator gives back the same rows."""
+    df.write.mode(mode).options(**{**_WRITE_OPTIONS, "sep": sep}).csv(path)
 
 
 def infer_csv_types(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
