@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vatio.functions.dates import month_start, resolve_run_date
+from vatio.operators.joins import salted_join
 
 
 def _d(c: str):
@@ -223,7 +224,8 @@ def consumption_outliers(tx: DataFrame, min_rows: int = 5, sigmas: float = 3.0)
     from their customer's mean (customers with at least ``min_rows`` rows).
 
     Per-customer statistics come from a partially aggregated group-by, then meet the
-    transactions in an equi-join; no window holds a whole customer."""
+    transactions in an equi-join salted for hot customers; no window or task holds a
+    whole large customer."""
     rows = tx.where(F.col("cliente_id").isNotNull()).select(
         "transaccion_id", "cliente_id", _d("consumo_kwh").alias("consumo_kwh")
     )
@@ -237,7 +239,7 @@ def consumption_outliers(tx: DataFrame, min_rows: int = 5, sigmas: float = 3.0)
         .where((F.col("n") >= min_rows) & (F.col("std") > 0))
         .drop("n")
     )
-    joined = rows.join(stats, "cliente_id")
+    joined = salted_join(rows, stats, "cliente_id", "inner")
     return joined.where(
         F.abs(F.col("consumo_kwh") - F.col("mean")) > sigmas * F.col("std")
     ).select(

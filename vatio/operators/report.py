@@ -10,7 +10,8 @@ columns, so that equal rows come in a reproducible order).
 Plan: the left join to customers followed by the not-null filter is planned as an inner
 join; both joins are equi-joins on one key that adaptive execution broadcasts when a
 side is measured small and otherwise sort-merges, splitting a skewed customer's
-partition. The global sort is a range exchange over (fecha, transaccion_id), so even a
+partition (the SQL form). The DataFrame form salts hot keys explicitly
+(``vatio.operators.joins``). The global sort is a range exchange over (fecha, transaccion_id), so even a
 date holding many rows is split by id; a top-k is planned as TakeOrderedAndProject.
 """
 
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vatio.operators.joins import salted_join
+
 REPORT_COLUMNS = ["transaccion_id", "nombre_cliente", "nombre_proveedor", "fecha", "valor", "consumo_kwh"]
 
 REPORT_SCHEMA = T.StructType(
@@ -72,15 +75,17 @@ def report_sql(
 
 
 def join_customers(tx: DataFrame, customers: DataFrame) -> DataFrame:
-    """Attach customer rows (nombre as nombre_cliente) to transactions, left join."""
+    """Attach customer rows (nombre as nombre_cliente) to transactions, left join; a
+    customer holding a large share of the transactions is spread over several tasks."""
     c = customers.select("cliente_id", F.col("nombre").alias("nombre_cliente"))
-    return tx.join(c, "cliente_id", "left")
+    return salted_join(tx, c, "cliente_id", "left")
 
 
 def join_suppliers(tx: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Attach supplier rows (nombre as nombre_proveedor); unmatched keep a null name."""
+    """Attach supplier rows (nombre as nombre_proveedor); unmatched keep a null name. A
+    dominant supplier is spread over several tasks."""
     p = suppliers.select("proveedor_id", F.col("nombre").alias("nombre_proveedor"))
-    return tx.join(p, "proveedor_id", "left")
+    return salted_join(tx, p, "proveedor_id", "left")
 
 
 def order_by_date_desc(df: DataFrame) -> DataFrame:

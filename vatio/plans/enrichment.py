@@ -4,8 +4,8 @@ name and its supplier's region and name, partitioned by the transaction month.
 Every curated transaction row is combined with each curated customer row of equal
 cliente_id and each supplier row of equal proveedor_id (left joins: a side without a
 match gives nulls, so every transaction appears at least once; repeated rows multiply).
-The joins are planned by Spark from measured sizes; a customer holding a large share of
-all transactions is split by adaptive skew handling of the sort-merge join.
+A customer or supplier holding a large share of all transactions is spread over several
+tasks by salting its key (``vatio.operators.joins``).
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vatio.operators.joins import salted_join
 from vatio.plans.layout import TableLayout
 from vatio.sources.catalog import save_table
 
@@ -30,11 +31,8 @@ def enriched_transactions(tx: DataFrame, customers: DataFrame, suppliers: DataFr
         "cliente_id", "tipo_cliente", F.col("nombre").alias("nombre_cliente")
     )
     p = suppliers.select("proveedor_id", "region", F.col("nombre").alias("nombre_proveedor"))
-    joined = (
-        tx.select("transaccion_id", "cliente_id", "proveedor_id", "fecha", "valor", "consumo_kwh")
-        .join(c, "cliente_id", "left")
-        .join(p, "proveedor_id", "left")
-    )
+    facts = tx.select("transaccion_id", "cliente_id", "proveedor_id", "fecha", "valor", "consumo_kwh")
+    joined = salted_join(salted_join(facts, c, "cliente_id", "left"), p, "proveedor_id", "left")
     return joined.select(*ENRICHED_COLUMNS, F.date_format("fecha", "yyyy-MM").alias(MONTH_PARTITION))
 
 
