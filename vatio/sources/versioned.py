@@ -1,25 +1,23 @@
 """Tables replaced whole by new versions, readable throughout.
 
-A merge that rewrites a table writes the new contents into a new version folder and
-then points the catalog entry at it. Readers that already planned against the old
-version keep reading its files; new readers see the new version; nobody sees a
-half-written table. Old version folders are kept (clean them with a retention policy
-outside the job).
-
-When a version is named after a stream's batch id, replaying that batch after a failure
-rewrites the same folder from the same previous version, so each batch lands exactly
-once.
+A merge that rewrites a table writes the new contents into a new, uniquely named version
+folder and then points the catalog entry at it. Readers that already planned against
+the old version keep reading its files; new readers see the new version; nobody sees a
+half-written table. No folder is ever overwritten or removed: old versions are kept for
+a retention policy outside the job to clean.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from vatio.sources.catalog import quote_name, sql_string, ensure_database
+from vatio.sources.catalog import ensure_database, quote_name, sql_string
 
 
 def version_path(table_root: str, version: str) -> str:
-    return f"{table_root.rstrip('/')}/v={version}"
+    return f"{table_root.rstrip('/')}/v={version}-{uuid.uuid4().hex[:12]}"
 
 
 def publish_version(
@@ -30,10 +28,11 @@ def publish_version(
     version: str,
     file_format: str = "parquet",
 ) -> str:
-    """Write ``df`` as version ``version`` of the table and point the table at it."""
+    """Write ``df`` as a new version of the table (its folder named after ``version``
+    plus a unique suffix) and point the table at it."""
     spark = df.sparkSession
     path = version_path(table_root, version)
-    df.write.mode("overwrite").format(file_format).save(path)
+    df.write.mode("error").format(file_format).save(path)
     ensure_database(spark, database)
     name = f"{database}.{table}"
     if spark.catalog.tableExists(name):
@@ -45,5 +44,7 @@ def publish_version(
     return name
 
 
-def read_version(spark: SparkSession, table_root: str, version: str, file_format: str = "parquet") -> DataFrame:
-    return spark.read.format(file_format).load(version_path(table_root, version))
+def current_version(spark: SparkSession, database: str, table: str) -> DataFrame | None:
+    """The table's current version, or None before the first one."""
+    name = f"{database}.{table}"
+    return spark.table(name) if spark.catalog.tableExists(name) else None

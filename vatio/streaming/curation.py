@@ -8,9 +8,9 @@ under the same name is not read twice.
   sink commits each batch in its metadata log, so readers of the table (by path or
   through the catalog entry over it) see each batch exactly once even if a batch was
   interrupted midway. A streamed table is written by its stream only.
-* Merges and totals use ``foreachBatch`` with tables versioned by batch id: batch n is
-  computed from version n-1 and written as version n, so a replayed batch rewrites the
-  same version and lands once.
+* Merges and totals use ``foreachBatch`` and publish each batch's result as a new table
+  version. Totals are the complete per-date result; merges take the newest row per id,
+  so applying a replayed batch again changes nothing and each batch lands once.
 * Daily totals keep no watermark: no row is dropped for being late, however old its
   date. Their state is one row per date (row counts and sums) and one key per distinct
   (date, customer) pair.
@@ -35,7 +35,7 @@ from vatio.plans.layout import (
 from vatio.sources import exports
 from vatio.sources.catalog import RUN_DATE_PARTITIONS, register_existing_table
 from vatio.sources.csv import _READ_OPTIONS
-from vatio.sources.versioned import publish_version, read_version
+from vatio.sources.versioned import current_version, publish_version
 
 DAILY_ROW_TOTALS_TABLE = "totales_diarios_filas"
 DAILY_CUSTOMER_TOTALS_TABLE = "totales_diarios_clientes"
@@ -218,8 +218,9 @@ def stream_customer_upsert(
 
     Each file is one load, curated as the customer curation does; its position in the
     arrival order (load_order, from 1) is the number ``order_pattern`` captures in its
-    file path (by default the last number in the file name). The newest file holding an id wins. Batch n merges into version n-1 of
-    the table and writes version n."""
+    file path (by default the last number in the file name). The newest file holding an
+    id wins. Each batch merges into the table's current version and publishes a new one;
+    merging a replayed batch again changes nothing."""
     raw = read_landing(spark, landing, exports.CUSTOMERS, file_format)
     ordered = raw.withColumn(
         "load_order", F.regexp_extract(F.input_file_name(), order_pattern, 1).try_cast("int")
@@ -231,7 +232,7 @@ def stream_customer_upsert(
     attributes = history.CUSTOMER_ATTRIBUTES
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = read_version(spark, root, str(batch_id - 1)) if batch_id > 0 else None
+        previous = current_version(spark, layout.database, table)
         merged = history.merge_latest(previous, batch, "cliente_id", "load_order", attributes)
         publish_version(merged, layout.database, table, root, str(batch_id))
 
