@@ -59,3 +59,20 @@ def test_upsert_stream_later_file_wins(spark):
     got = {r.cliente_id: (r.nombre, r.load_order)
            for r in spark.table(lay.name(streaming.STREAM_CURRENT_CUSTOMERS_TABLE)).collect()}
     assert got == {1: ("Ana Maria", 2), 2: ("Luz", 2)}
+
+
+def test_file_arriving_again_under_its_name_is_read_once(spark):
+    import glob
+    import os
+    import shutil
+
+    lay = sandbox_layout(spark)
+    landing, cp = new_folder(spark, "landing"), new_folder(spark, "cp")
+    spark.createDataFrame(TRANSACTIONS, TX_DDL).coalesce(1).write.parquet(landing)
+    streaming.stream_curate_transactions(spark, landing, lay, cp, "2025-05-09")
+    local = landing.replace("file:", "", 1)
+    (part,) = glob.glob(os.path.join(local, "part-*.parquet"))
+    shutil.copyfile(part, part + ".again")
+    os.replace(part + ".again", part)  # the same file delivered again under its name
+    streaming.stream_curate_transactions(spark, landing, lay, cp, "2025-05-09")
+    assert spark.table(lay.name("co_transacciones")).count() == len(TRANSACTIONS)

@@ -79,6 +79,8 @@ def customer_consumption_segments(
         .fit(assembled)
         .transform(assembled)
     )
+    # never ask for more segments than there are customers
+    k = max(1, min(k, scaled.count()))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(scaled)
     assigned = model.transform(scaled).select(
         "cliente_id", "cluster", "monthly_kwh", "monthly_valor", "active_months"
