@@ -291,7 +291,7 @@ def customer_monthly_cohorts(tx: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers_per_supplier(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_customers_per_supplier(tx: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct customers per supplier (HyperLogLog++, mergeable map-side)."""
     return (
         tx.where(F.col("proveedor_id").isNotNull() & F.col("cliente_id").isNotNull())
@@ -300,7 +300,7 @@ def approx_distinct_customers_per_supplier(tx: DataFrame, rsd: float = 0.01) ->
     )
 
 
-def approx_daily_distinct_customers(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_distinct_customers(tx: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Rows and estimated distinct customers per transaction date."""
     return (
         tx.where(F.col("fecha").isNotNull() & F.col("cliente_id").isNotNull())
