@@ -76,3 +76,18 @@ def test_file_arriving_again_under_its_name_is_read_once(spark):
     os.replace(part + ".again", part)  # the same file delivered again under its name
     streaming.stream_curate_transactions(spark, landing, lay, cp, "2025-05-09")
     assert spark.table(lay.name("co_transacciones")).count() == len(TRANSACTIONS)
+
+
+def test_uncommitted_files_in_a_stream_table_are_invisible(spark):
+    lay = sandbox_layout(spark)
+    landing, cp = new_folder(spark, "landing"), new_folder(spark, "cp")
+    spark.createDataFrame(TRANSACTIONS, TX_DDL).write.parquet(landing)
+    streaming.stream_curate_transactions(spark, landing, lay, cp, "2025-05-09")
+    name = lay.name("co_transacciones")
+    # files an interrupted batch might leave in the table's partition folder
+    stray = spark.table(name).limit(3)
+    stray.drop("year", "month", "day").write.mode("append").parquet(
+        lay.path("co_transacciones") + "/year=2025/month=05/day=09"
+    )
+    spark.catalog.refreshTable(name)
+    assert spark.table(name).count() == len(TRANSACTIONS)
