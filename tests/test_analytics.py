@@ -247,3 +247,12 @@ def test_region_and_type_summaries(spark):
     got = {r.tipo_cliente: (r.customers, r.transactions, r.valor) for r in
            analytics.customer_type_summary(tx, custs).collect()}
     assert got == {"a": (1, 2, 12.0), "b": (1, 2, 12.0), "c": (1, 0, 0.0)}
+
+
+def test_supplier_price_anomalies(spark):
+    prices = [1.0, 3.0, 2.0, 2.1, 5.0]  # trailing medians: -, 1, 2, 2, 2.1
+    rows = [(m, 1, 10, dt.date(2025, m, 1), p * 10, 10.0) for m, p in enumerate(prices, start=1)]
+    rows.append((99, 1, 11, dt.date(2025, 1, 1), 5.0, 0.0))  # no consumption: no price
+    got = {r.month.month: (r.trailing_median, r.is_anomaly) for r in
+           analytics.supplier_price_anomalies(spark.createDataFrame(rows, TX_DDL)).collect()}
+    assert got == {2: (1.0, True), 3: (2.0, False), 4: (2.0, False), 5: (2.1, True)}

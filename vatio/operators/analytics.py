@@ -366,3 +366,36 @@ def orphan_supplier_references(tx: DataFrame, suppliers: DataFrame) -> DataFrame
     """Supplier ids used by transactions (null as one group) that no curated supplier
     has, with their rows and distinct transaction ids."""
     return _references(tx, suppliers, "proveedor_id")
+
+
+def supplier_price_anomalies(tx: DataFrame, months: int = 3, threshold: float = 0.5) -> DataFrame:
+    """Months in which a supplier's price per kWh moves more than ``threshold`` (a
+    share) away from the median of its previous ``months`` priced months.
+
+    Prices come from rows with positive consumption; the window runs over one row per
+    supplier and month, so its partitions are bounded by the calendar. One row per
+    supplier and month with a trailing median: price_per_kwh, trailing_median,
+    deviation ((price - median) / |median|) and is_anomaly."""
+    monthly = (
+        tx.where((F.col("consumo_kwh") > 0) & F.col("proveedor_id").isNotNull() & F.col("fecha").isNotNull())
+        .groupBy("proveedor_id", month_start("fecha").alias("month"))
+        .agg((F.sum(_d("valor")) / F.sum(_d("consumo_kwh"))).alias("price_per_kwh"))
+    )
+    w = Window.partitionBy("proveedor_id").orderBy("month").rowsBetween(-months, -1)
+    # the frame holds at most ``months`` prices: take the median of the sorted list
+    prev = F.array_sort(F.collect_list("price_per_kwh").over(w))
+    n = F.size(prev)
+    half = F.floor(n / 2).cast("int")
+    median = F.when(n % 2 == 1, F.try_element_at(prev, half + 1)).when(
+        n > 0, (F.try_element_at(prev, half) + F.try_element_at(prev, half + 1)) / 2
+    )
+    with_median = monthly.withColumn("trailing_median", median).where(
+        F.col("trailing_median").isNotNull()
+    )
+    deviation = F.when(
+        F.col("trailing_median") != 0,
+        (F.col("price_per_kwh") - F.col("trailing_median")) / F.abs(F.col("trailing_median")),
+    )
+    return with_median.withColumn("deviation", deviation).withColumn(
+        "is_anomaly", F.coalesce(F.abs(F.col("deviation")) > threshold, F.lit(False))
+    )

@@ -27,6 +27,7 @@ REPORTS: dict[str, Report] = {
     "customer_last_transaction": lambda t, c, s, d: analytics.customer_last_transaction(t, d),
     "supplier_monthly_share": lambda t, c, s, d: analytics.supplier_monthly_share(t),
     "price_per_kwh_by_supplier": lambda t, c, s, d: analytics.price_per_kwh_by_supplier(t),
+    "supplier_price_anomalies": lambda t, c, s, d: analytics.supplier_price_anomalies(t),
     "customer_running_consumption": lambda t, c, s, d: analytics.customer_running_consumption(t),
     "month_over_month_consumption": lambda t, c, s, d: analytics.month_over_month_consumption(t),
     "consumption_outliers": lambda t, c, s, d: analytics.consumption_outliers(t),
