@@ -1,4 +1,4 @@
-"""The export checks against their reference SQL in DuckDB over the same Parquet files."""
+"""The export checks against their expected-result SQL in DuckDB over the same Parquet files."""
 
 import os
 
@@ -18,12 +18,12 @@ def export_dir(request, data_root):
     return path
 
 
-@pytest.mark.parametrize("name", sorted(export_checks.REFERENCE_SQL))
-def test_check_matches_reference_sql(spark, export_dir, name):
+@pytest.mark.parametrize("name", sorted(export_checks.EXPECTED_SQL))
+def test_check_matches_expected_sql(spark, export_dir, name):
     duckdb = pytest.importorskip("duckdb")
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{export_dir}/{t}.parquet')")
-    want = con.execute(export_checks.REFERENCE_SQL[name]).fetchall()
+    want = con.execute(export_checks.EXPECTED_SQL[name]).fetchall()
     got = [tuple(r) for r in getattr(export_checks, name)(spark, export_dir).collect()]
     assert same_rows(got, want)

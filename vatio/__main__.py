@@ -119,8 +119,8 @@ def main(argv: list[str] | None = None) -> None:
         df = catalog_reports.catalog_report(spark, args.name, args.database, args.run_date, args.as_of)
         df.write.parquet(args.output)
     elif args.command == "check":
-        if args.name not in export_checks.REFERENCE_SQL:
-            raise SystemExit(f"unknown check {args.name!r}; known: {sorted(export_checks.REFERENCE_SQL)}")
+        if args.name not in export_checks.EXPECTED_SQL:
+            raise SystemExit(f"unknown check {args.name!r}; known: {sorted(export_checks.EXPECTED_SQL)}")
         getattr(export_checks, args.name)(spark, args.exports).write.parquet(args.output)
 
 

@@ -52,14 +52,14 @@ def supplier_rejects(raw: DataFrame) -> DataFrame:
     )
 
 
-def _exact_versions(raw: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def _exact_versions(raw: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct whole rows (null equal to null) with their copy counts."""
     return raw.groupBy(*columns).agg(_count().alias("copies"))
 
 
 def duplicate_transaction_ids(raw: DataFrame) -> DataFrame:
     """Transaction ids held by two or more raw rows: copies and distinct versions."""
-    versions = _exact_versions(raw, "transaccion_id", TRANSACTION_COLUMNS)
+    versions = _exact_versions(raw, TRANSACTION_COLUMNS)
     return (
         versions.groupBy("transaccion_id")
         .agg(F.sum("copies").alias("copies"), _count().alias("versions"))
@@ -70,7 +70,7 @@ def duplicate_transaction_ids(raw: DataFrame) -> DataFrame:
 def conflicting_customer_records(raw: DataFrame) -> DataFrame:
     """Customer ids exported more than once: copies, distinct versions and the columns
     whose values disagree among the copies (null counting as a value)."""
-    versions = _exact_versions(raw, "cliente_id", CUSTOMER_COLUMNS)
+    versions = _exact_versions(raw, CUSTOMER_COLUMNS)
     compared = [c for c in CUSTOMER_COLUMNS if c != "cliente_id"]
     values = {
         c: F.count_distinct(c) + F.max(F.col(c).isNull().cast("int")) for c in compared

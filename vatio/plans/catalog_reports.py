@@ -75,6 +75,6 @@ def catalog_report(
         raise ValueError(f"unknown report {name!r}; known: {sorted(REPORTS)}")
     from vatio.functions.dates import resolve_run_date
 
-    reference = resolve_run_date(as_of or run_date)
+    as_of_date = resolve_run_date(as_of or run_date)
     t, c, s = curated_tables(spark, database, run_date)
-    return REPORTS[name](t, c, s, reference)
+    return REPORTS[name](t, c, s, as_of_date)

@@ -12,7 +12,7 @@ from vatio.functions.numbers import SPANISH_NUMBER_WORDS
 from vatio.operators import quality
 from vatio.sources import exports
 
-# Reference SQL (DuckDB) for each check, over the raw tables as views named after them.
+# SQL (DuckDB) stating what each check returns, over the raw tables as views named after them.
 # It restates the rules: the email pattern with an optional final line feed, the number
 # rule (word list, then a guarded cast of the text with commas as dots) and the date
 # rule (yyyy-m-d at the start).
@@ -121,8 +121,8 @@ def unparsed_dates(spark: SparkSession, export_dir: str) -> DataFrame:
     return quality.unparsed_dates(exports.read_transactions(spark, export_dir))
 
 
-# The reference SQL of each check, by check name.
-REFERENCE_SQL = {
+# The expected-result SQL of each check, by check name.
+EXPECTED_SQL = {
     "raw_column_profile": RAW_COLUMN_PROFILE_SQL,
     "duplicate_transaction_ids": DUPLICATE_TRANSACTION_IDS_SQL,
     "conflicting_customer_records": CONFLICTING_CUSTOMER_RECORDS_SQL,
