@@ -50,21 +50,29 @@ def customer_history_versions(loads: DataFrame) -> DataFrame:
     a new state starts at its first date and wherever the set differs from the previous
     date the customer appears in. One row per customer, state start and member of the
     state; valid_to is the next state's start (null for the current state).
+
+    A state is compared by a signature, not gathered: the number of distinct tuples and
+    two XOR-combined 64-bit hashes of them, which partial aggregation merges map-side.
+    So even an id with very many versions in one load never becomes one large row; the
+    window then runs over one row per customer and load date.
     """
     members = loads.select("cliente_id", "fecha_ejecucion", *CUSTOMER_ATTRIBUTES).distinct()
+    attrs = [F.col(a) for a in CUSTOMER_ATTRIBUTES]
     states = members.groupBy("cliente_id", "fecha_ejecucion").agg(
-        F.array_sort(F.collect_set(F.struct(*CUSTOMER_ATTRIBUTES))).alias("state")
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64(*attrs)).alias("h1"),
+        F.bit_xor(F.xxhash64(F.lit("state"), *attrs)).alias("h2"),
     )
     w = Window.partitionBy("cliente_id").orderBy("fecha_ejecucion")
-    starts = states.withColumn("prev", F.lag("state").over(w)).where(
-        F.col("prev").isNull() | (F.col("prev") != F.col("state"))
+    same_as_previous = (
+        (F.lag("n").over(w) == F.col("n"))
+        & (F.lag("h1").over(w) == F.col("h1"))
+        & (F.lag("h2").over(w) == F.col("h2"))
     )
+    starts = states.withColumn("starts", F.coalesce(~same_as_previous, F.lit(True))).where("starts")
     ranged = starts.select(
-        "cliente_id",
-        "state",
-        F.col("fecha_ejecucion").alias("valid_from"),
-        F.lead("fecha_ejecucion").over(w).alias("valid_to"),
+        "cliente_id", "fecha_ejecucion", F.lead("fecha_ejecucion").over(w).alias("valid_to")
+    )
+    return members.join(ranged, ["cliente_id", "fecha_ejecucion"]).select(
+        "cliente_id", *CUSTOMER_ATTRIBUTES, F.col("fecha_ejecucion").alias("valid_from"), "valid_to"
     )
-    return ranged.select(
-        "cliente_id", F.inline("state"), "valid_from", "valid_to"
-    ).select("cliente_id", *CUSTOMER_ATTRIBUTES, "valid_from", "valid_to")
