@@ -117,3 +117,14 @@ def test_metrics_of_a_transaction_run(spark):
     m = curation.curate_transactions(tx, lay, "2025-05-09")
     # valor "N/A"; consumo "veinte" is a word, "" is blank; one null date
     assert (m.valor_zero_filled, m.kwh_zero_filled, m.undated) == (1, 1, 1)
+
+
+def test_metrics_of_one_table_replace_only_its_row(spark):
+    lay = layout(spark)
+    c, s, t = raw_frames(spark)
+    runs = [curation.curate_customers(c, lay, "2025-05-09"), curation.curate_suppliers(s, lay, "2025-05-09")]
+    curation.record_metrics(spark, lay, runs)
+    again = curation.curate_customers(c, lay, "2025-05-09", mode="replace_partition")
+    stored = curation.record_metrics(spark, lay, [again]).collect()
+    assert sorted((r.table_name, r.rows_read, r.rows_written) for r in stored) == [
+        ("co_clientes", 5, 3), ("co_proveedores", 3, 2)]

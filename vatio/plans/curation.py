@@ -183,21 +183,33 @@ def quarantine_supplier_rejects(
 
 
 def record_metrics(spark: SparkSession, layout: TableLayout, runs: list[CurationMetrics]) -> DataFrame:
-    """Store one metrics row per table and run date in the metrics table (replacing the
-    rows of the same run date) and return the rows stored for that date."""
+    """Store one metrics row per table and run date in the metrics table, replacing the
+    row of the same table and date (other tables and dates stay), and return the rows
+    stored for the run date."""
     if not runs:
         raise ValueError("no curation runs to record")
-    d = runs[0].run_date
-    rows = [tuple(r.as_row()[c] for c in METRICS_COLUMNS) for r in runs]
-    df = spark.createDataFrame(
-        rows,
-        "table_name string, rows_read bigint, rows_written bigint, rows_rejected bigint, "
-        "valor_zero_filled bigint, kwh_zero_filled bigint, undated bigint",
+    schema = (
+        "rows_read bigint, rows_written bigint, rows_rejected bigint, valor_zero_filled bigint, "
+        "kwh_zero_filled bigint, undated bigint, table_name string"
     )
-    _write(cleaning.stamp_run_date(df, d), layout, METRICS_TABLE, d, "replace_partition", "parquet")
-    spec = dates.partition_spec(d)
+    for run in runs:
+        row = run.as_row()
+        values = [tuple(row[c] for c in METRICS_COLUMNS[1:]) + (run.table_name,)]
+        df = cleaning.stamp_run_date(spark.createDataFrame(values, schema), run.run_date)
+        df = df.select(*METRICS_COLUMNS[1:], "fecha_ejecucion", "year", "month", "day", "table_name")
+        spec = {**dates.partition_spec(run.run_date), "table_name": run.table_name}
+        save_table(
+            df,
+            layout.database,
+            METRICS_TABLE,
+            layout.path(METRICS_TABLE),
+            mode="replace_partition",
+            partition_cols=("year", "month", "day", "table_name"),
+            partition_values=spec,
+        )
+    d = runs[0].run_date
     stored = spark.table(layout.name(METRICS_TABLE))
-    for k, v in spec.items():
+    for k, v in dates.partition_spec(d).items():
         stored = stored.where(F.col(k) == v)
     return stored.select(*METRICS_COLUMNS)
 

@@ -238,9 +238,7 @@ def partition_rows(spark: SparkSession, database: str, tables: Sequence[str]) ->
                 "year",
                 "month",
                 "day",
-                F.make_date(
-                    F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int")
-                ).alias("fecha_ejecucion"),
+                F.concat_ws("-", "year", "month", "day").try_cast("date").alias("fecha_ejecucion"),
                 "rows",
             )
         )
