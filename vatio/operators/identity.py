@@ -1,16 +1,24 @@
 """Identity clusters: customer ids linked by a shared email or phone.
 
-The links form a bipartite graph of ids and contact keys (a normalised email or a
-phone). Connected components are found by min-label propagation through the keys:
+1. Each contact key (a normalised email or a phone) links its ids to the smallest id
+   holding it: one edge per (id, key), a star per key, never the pairs of ids sharing
+   a key.
+2. Connected components of those edges come from the large-star / small-star rounds of
+   Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). Edges
+   are kept as (hi, lo) with hi > lo. With m(x) the smallest of x and its lower
+   neighbours:
 
-1. each key takes the smallest label among its ids (a group-by, combined map-side);
-2. each id takes the smallest label among its keys;
-3. each label is replaced by its own label (pointer jumping), which shortens chains.
+   * large-star replaces every edge (hi, lo) by (hi, m(lo));
+   * small-star replaces every edge (hi, lo) by (lo, m(hi)) and adds (hi, m(hi)).
 
-Rounds repeat until no label changes. No pairs of ids are ever produced, so a key shared
-by a third of all customers costs one aggregation row per id, not a quadratic blow-up.
-Each round's labels are checkpointed to the shared checkpoint folder, which bounds the
-plan and lets a lost executor be recovered from the last round.
+   Both are a group-by (the minimum per node, combined map-side) and one join; the edge
+   set never grows beyond the input. Rounds repeat until the edges form stars around
+   each component's smallest id, which takes O(log^2 n) rounds.
+3. Each round's edges are checkpointed to the shared checkpoint folder, which bounds the
+   plan and lets a lost executor be recovered from the last round.
+
+The large-star join is keyed by the lower end of each edge; once a big component has
+formed, its smallest id is the lower end of many edges, so that join salts hot keys.
 """
 
 from __future__ import annotations
@@ -18,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vatio.operators.joins import salted_join
 from vatio.sources.storage import cut_lineage
 
 
@@ -37,39 +46,59 @@ def contact_keys(customers: DataFrame) -> DataFrame:
     return by_email.unionByName(by_phone).distinct()
 
 
-def connected_labels(ids: DataFrame, memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _lowest_neighbour(edges: DataFrame, node: str) -> DataFrame:
+    """(node, m): m is the smallest of the node and its lower neighbours, for every node
+    that has a lower neighbour."""
+    return edges.groupBy(F.col("hi").alias(node)).agg(F.min("lo").alias("m"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    mins = _lowest_neighbour(edges, "lo")
+    moved = salted_join(edges, mins, "lo", "left")
+    return moved.select("hi", F.coalesce("m", "lo").alias("lo")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    mins = _lowest_neighbour(edges, "hi")
+    moved = edges.join(mins, "hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    return moved.where(F.col("hi") != F.col("lo")).unionByName(mins.select(F.col("hi"), F.col("m").alias("lo"))).distinct()
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every node has at most one edge to a lower node and that node has none:
+    each component is a star around its smallest id."""
+    inner = edges.select(F.col("hi").alias("lo")).distinct()
+    if edges.join(inner, "lo", "left_semi").limit(1).count():
+        return False
+    return edges.groupBy("hi").count().where(F.col("count") > 1).limit(1).count() == 0
+
+
+def connected_labels(ids: DataFrame, memberships: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Label every id with the smallest id of its connected component.
 
     ``ids`` has one column ``cliente_id``; ``memberships`` has (cliente_id, key)."""
-    labels = cut_lineage(ids.distinct().withColumn("label", F.col("cliente_id")))
+    key_min = memberships.groupBy("key").agg(F.min("cliente_id").alias("lo"))
+    edges = (
+        memberships.join(key_min, "key")
+        .select(F.col("cliente_id").alias("hi"), "lo")
+        .where(F.col("hi") != F.col("lo"))
+        .distinct()
+    )
+    edges = cut_lineage(edges)
     for _ in range(max_rounds):
-        key_label = memberships.join(labels, "cliente_id").groupBy("key").agg(
-            F.min("label").alias("key_label")
-        )
-        via_keys = memberships.join(key_label, "key").groupBy("cliente_id").agg(
-            F.min("key_label").alias("via")
-        )
-        hop = labels.join(via_keys, "cliente_id", "left").select(
-            "cliente_id", F.least("label", F.coalesce("via", "label")).alias("label")
-        )
-        parent = hop.select(F.col("cliente_id").alias("label"), F.col("label").alias("up"))
-        jumped = hop.join(parent, "label", "left").select(
-            "cliente_id", F.coalesce(F.least("label", "up"), F.col("label")).alias("label")
-        )
-        jumped = cut_lineage(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "cliente_id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
-
-
-def customer_identity_clusters(customers: DataFrame, max_rounds: int = 100) -> DataFrame:
+        if _is_star_forest(edges):
+            break
+        edges = cut_lineage(_small_star(cut_lineage(_large_star(edges))))
+    else:
+        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
+    return (
+        ids.distinct()
+        .join(edges.select(F.col("hi").alias("cliente_id"), F.col("lo").alias("label")), "cliente_id", "left")
+        .select("cliente_id", F.coalesce("label", "cliente_id").alias("label"))
+    )
+
+
+def customer_identity_clusters(customers: DataFrame, max_rounds: int = 64) -> DataFrame:
     """One row per distinct cliente_id: cluster_id (smallest id in its cluster) and
     cluster_size (distinct ids in it). Ids linked to nothing are clusters of one."""
     ids = customers.select("cliente_id").where(F.col("cliente_id").isNotNull())
