@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vatio.functions.dates import month_start, resolve_run_date
+from vatio.sources.storage import cut_lineage
 
 
 def _months_index(c):
@@ -64,7 +65,9 @@ def customer_consumption_segments(
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = segment_features(tx, customers).withColumns(
+    # one row per customer, read by the size check, the scaler and every k-means pass:
+    # checkpointed once so the transactions are aggregated once
+    feats = cut_lineage(segment_features(tx, customers)).withColumns(
         {
             "f_kwh": F.log1p(F.greatest(F.col("monthly_kwh"), F.lit(0.0))),
             "f_valor": F.log1p(F.greatest(F.col("monthly_valor"), F.lit(0.0))),
