@@ -91,3 +91,17 @@ def test_uncommitted_files_in_a_stream_table_are_invisible(spark):
     )
     spark.catalog.refreshTable(name)
     assert spark.table(name).count() == len(TRANSACTIONS)
+
+
+def test_csv_landing_files(spark):
+    from vatio.sources.csv import write_csv
+
+    lay = sandbox_layout(spark)
+    landing, cp = new_folder(spark, "landing"), new_folder(spark, "cp")
+    # made-up rows with a comment that spans two lines and one with a quote
+    rows = TRANSACTIONS + [(105, 1, 10, "2025-05-04", "3", "1", 'línea uno\nlínea "dos"')]
+    write_csv(spark.createDataFrame(rows, TX_DDL), landing, mode="append")
+    streaming.stream_curate_transactions(spark, landing, lay, cp, "2025-05-09", file_format="csv")
+    got = sorted(spark.table(lay.name("co_transacciones")).collect(), key=str)
+    want = cleaning.curate_transactions_frame(spark.createDataFrame(rows, TX_DDL), "2025-05-09")
+    assert got == sorted(want.select(*spark.table(lay.name("co_transacciones")).columns).collect(), key=str)

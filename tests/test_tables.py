@@ -128,3 +128,20 @@ def test_metrics_of_one_table_replace_only_its_row(spark):
     stored = curation.record_metrics(spark, lay, [again]).collect()
     assert sorted((r.table_name, r.rows_read, r.rows_written) for r in stored) == [
         ("co_clientes", 5, 3), ("co_proveedores", 3, 2)]
+
+
+def test_curate_an_export_delivered_as_csv(spark):
+    from vatio.sources.csv import write_csv
+    from vatio.sources.storage import new_folder
+
+    folder = new_folder(spark, "exports")
+    c, s, t = raw_frames(spark)
+    for name, df in (("clientes_ext", c), ("proveedores_ext", s), ("transacciones_ext", t)):
+        write_csv(df, f"{folder}/{name}.csv")
+    lay = layout(spark)
+    runs = curation.curate_export(spark, folder, lay, "2025-05-09", export_format="csv")
+    assert [(m.table_name, m.rows_read, m.rows_written) for m in runs] == [
+        ("co_clientes", 5, 3), ("co_proveedores", 3, 2), ("co_transacciones", 6, 6)]
+    got = sorted(spark.table(lay.name("co_transacciones")).collect(), key=str)
+    want = cleaning.curate_transactions_frame(t, "2025-05-09")
+    assert got == sorted(want.select(*spark.table(lay.name("co_transacciones")).columns).collect(), key=str)

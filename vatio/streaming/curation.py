@@ -49,7 +49,8 @@ def read_landing(
     """A stream of the raw export files of one table arriving in ``landing``."""
     reader = spark.readStream.schema(exports.RAW_SCHEMAS[table]).format(file_format)
     if file_format == "csv":
-        reader = reader.options(**_READ_OPTIONS)
+        # a malformed record stops the stream (and is raised) instead of being read as nulls
+        reader = reader.options(**{**_READ_OPTIONS, "mode": "FAILFAST"})
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(landing)
