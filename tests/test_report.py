@@ -65,3 +65,11 @@ def test_report_csv_round_trip(spark):
     folder = new_folder(spark, "report")
     assert reporting.export_report_csv(report, folder) == 10
     assert sorted(reporting.read_report_csv(spark, folder).collect()) == sorted(report.collect())
+
+
+def test_salted_sql_equals_plain_sql(spark):
+    lay = curated(spark, ("2025-05-08", "2025-05-09"))
+    for run_date in (None, "2025-05-09"):
+        salted = reporting.transactions_report(spark, lay.database, run_date, salt_buckets=4).collect()
+        plain = reporting.transactions_report(spark, lay.database, run_date, salt_buckets=None).collect()
+        assert salted == plain

@@ -8,10 +8,11 @@ loads multiply. Order: fecha descending with null dates last, then transaccion_i
 columns, so that equal rows come in a reproducible order).
 
 Plan: the left join to customers followed by the not-null filter is planned as an inner
-join; both joins are equi-joins on one key that adaptive execution broadcasts when a
-side is measured small and otherwise sort-merges, splitting a skewed customer's
-partition (the SQL form). The DataFrame form salts hot keys explicitly
-(``vatio.operators.joins``). The global sort is a range exchange over (fecha, transaccion_id), so even a
+join; both joins are equi-joins that adaptive execution broadcasts when a side is
+measured small and otherwise sort-merges. Customers and suppliers holding a large share
+of the transactions are salted, in the SQL form (SALTED_TRANSACTIONS_REPORT_SQL) and in
+the DataFrame form (``vatio.operators.joins``), so no single task receives all their
+rows. The global sort is a range exchange over (fecha, transaccion_id), so even a
 date holding many rows is split by id; a top-k is planned as TakeOrderedAndProject.
 """
 
@@ -55,23 +56,80 @@ ORDER BY t.fecha DESC NULLS LAST, t.transaccion_id ASC,
 """
 
 
+_ORDER = """ORDER BY t.fecha DESC NULLS LAST, t.transaccion_id ASC,
+    nombre_cliente ASC NULLS LAST, nombre_proveedor ASC NULLS LAST,
+    t.valor ASC NULLS LAST, t.consumo_kwh ASC NULLS LAST"""
+
+# The report with hot keys spread: customers and suppliers holding at least {share} of
+# the transactions (at most 1/{share} keys, broadcast) get their transactions split over
+# {buckets} salts, and their few customer or supplier rows repeated once per salt.
+SALTED_TRANSACTIONS_REPORT_SQL = """
+WITH t0 AS (SELECT * FROM {transactions}),
+c0 AS (SELECT * FROM {customers}),
+p0 AS (SELECT * FROM {suppliers}),
+hot_c AS (
+    SELECT cliente_id FROM t0 WHERE cliente_id IS NOT NULL GROUP BY cliente_id
+    HAVING count(*) >= {share} * (SELECT count(*) FROM t0)),
+hot_p AS (
+    SELECT proveedor_id FROM t0 WHERE proveedor_id IS NOT NULL GROUP BY proveedor_id
+    HAVING count(*) >= {share} * (SELECT count(*) FROM t0)),
+t AS (
+    SELECT /*+ BROADCAST(hc, hp) */ t0.*,
+        CASE WHEN hc.cliente_id IS NOT NULL
+             THEN pmod(xxhash64(t0.transaccion_id, t0.proveedor_id, t0.fecha, t0.valor, t0.consumo_kwh), {buckets})
+             ELSE 0 END AS c_salt,
+        CASE WHEN hp.proveedor_id IS NOT NULL
+             THEN pmod(xxhash64(t0.transaccion_id, t0.cliente_id, t0.fecha, t0.valor, t0.consumo_kwh), {buckets})
+             ELSE 0 END AS p_salt
+    FROM t0
+    LEFT JOIN hot_c hc ON t0.cliente_id = hc.cliente_id
+    LEFT JOIN hot_p hp ON t0.proveedor_id = hp.proveedor_id),
+c AS (
+    SELECT /*+ BROADCAST(hc) */ c0.cliente_id, c0.nombre,
+        explode(CASE WHEN hc.cliente_id IS NOT NULL THEN sequence(0, {buckets} - 1) ELSE array(0) END)
+            AS c_salt
+    FROM c0 LEFT JOIN hot_c hc ON c0.cliente_id = hc.cliente_id),
+p AS (
+    SELECT /*+ BROADCAST(hp) */ p0.proveedor_id, p0.nombre,
+        explode(CASE WHEN hp.proveedor_id IS NOT NULL THEN sequence(0, {buckets} - 1) ELSE array(0) END)
+            AS p_salt
+    FROM p0 LEFT JOIN hot_p hp ON p0.proveedor_id = hp.proveedor_id)
+SELECT
+    t.transaccion_id,
+    c.nombre AS nombre_cliente,
+    p.nombre AS nombre_proveedor,
+    t.fecha,
+    t.valor,
+    t.consumo_kwh
+FROM t
+LEFT JOIN c ON t.cliente_id = c.cliente_id AND t.c_salt = c.c_salt
+LEFT JOIN p ON t.proveedor_id = p.proveedor_id AND t.p_salt = p.p_salt
+WHERE c.nombre IS NOT NULL
+""" + _ORDER
+
+
 def report_sql(
     transactions: str = "co_transacciones",
     customers: str = "co_clientes",
     suppliers: str = "co_proveedores",
     partition: dict[str, str] | None = None,
+    salt_buckets: int | None = 32,
+    hot_share: float = 0.01,
 ) -> str:
     """The report statement; with ``partition`` every table is restricted to that
-    year/month/day, which reaches each scan as a partition filter."""
+    year/month/day, which reaches each scan as a partition filter. With ``salt_buckets``
+    (the default) hot customers and suppliers are spread over that many tasks; with
+    None the statement is the plain two left joins, leaving skew to adaptive execution."""
     def src(table: str) -> str:
         if not partition:
             return table
         cond = " AND ".join(f"`{k}` = '{v}'" for k, v in partition.items())
         return f"(SELECT * FROM {table} WHERE {cond})"
 
-    return TRANSACTIONS_REPORT_SQL.format(
-        transactions=src(transactions), customers=src(customers), suppliers=src(suppliers)
-    )
+    names = {"transactions": src(transactions), "customers": src(customers), "suppliers": src(suppliers)}
+    if salt_buckets:
+        return SALTED_TRANSACTIONS_REPORT_SQL.format(**names, buckets=int(salt_buckets), share=float(hot_share))
+    return TRANSACTIONS_REPORT_SQL.format(**names)
 
 
 def join_customers(tx: DataFrame, customers: DataFrame) -> DataFrame:

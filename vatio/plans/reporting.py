@@ -23,17 +23,22 @@ from vatio.sources.csv import read_csv, write_csv
 
 
 def transactions_report(
-    spark: SparkSession, database: str, run_date: str | _dt.date | None = None
+    spark: SparkSession,
+    database: str,
+    run_date: str | _dt.date | None = None,
+    salt_buckets: int | None = 32,
 ) -> DataFrame:
     """The transactions report as SQL against ``database``.
 
     Without ``run_date`` it covers every load the tables hold, so repeated loads
     multiply rows. With ``run_date`` all three tables are restricted to that run date's
-    partition (pruned at the scan). The session's current database is restored."""
+    partition (pruned at the scan). Hot customers and suppliers are salted over
+    ``salt_buckets`` tasks (None: plain joins). The session's current database is
+    restored."""
     partition = dates.partition_spec(run_date) if run_date is not None else None
     return catalog_sql(
         spark,
-        report_sql(TRANSACTIONS_TABLE, CUSTOMERS_TABLE, SUPPLIERS_TABLE, partition),
+        report_sql(TRANSACTIONS_TABLE, CUSTOMERS_TABLE, SUPPLIERS_TABLE, partition, salt_buckets),
         database,
     )
 
