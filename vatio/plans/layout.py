@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from vatio.sources.catalog import DEFAULT_DATABASE
+from vatio.sources.catalog import DEFAULT_DATABASE, ensure_database
 from vatio.sources.storage import new_folder, unique_name
 
 CUSTOMERS_TABLE = "co_clientes"
@@ -35,5 +35,8 @@ class TableLayout:
 
 def sandbox_layout(spark: SparkSession, database_prefix: str = DEFAULT_DATABASE) -> TableLayout:
     """A layout of its own for one run: a fresh folder under the shared checkpoint root
-    and a unique database name, so runs in one session never touch each other's tables."""
-    return TableLayout(root=new_folder(spark, "tables"), database=unique_name(database_prefix))
+    and a unique database located in it, so runs in one session never touch each
+    other's tables and leave nothing in the session's default warehouse folder."""
+    layout = TableLayout(root=new_folder(spark, "tables"), database=unique_name(database_prefix))
+    ensure_database(spark, layout.database, f"{layout.root}/_database")
+    return layout

@@ -69,7 +69,8 @@ class CatalogWarehouse:
                 raise ValueError(f"warehouse table {name} needs columns {missing}")
             observed.select(*columns).write.insertInto(name)
         else:
-            ensure_database(spark, self.schema)
+            where = f"{self.location.rstrip('/')}/_database" if self.location else None
+            ensure_database(spark, self.schema, where)
             writer = observed.write.format(self.file_format).mode("append")
             if self.location:
                 writer = writer.option("path", f"{self.location.rstrip('/')}/{table}")
