@@ -57,3 +57,27 @@ def test_backfill_counts_dates_without_partitions_as_zero(spark):
     got = {(r.run_date.day, r.table_name): r.rows_loaded for r in rows}
     assert got[(7, "co_transacciones")] == 0 and got[(8, "co_transacciones")] == 6
     assert spark.table(target.table_name("co_transacciones")).count() == 12
+
+
+def test_unreachable_jdbc_warehouse_raises_and_stops(spark):
+    from vatio.sources.warehouse import JdbcWarehouse
+
+    lay = curated(spark)
+    # a made-up address that no driver serves: the first table's load must raise
+    target = JdbcWarehouse("jdbc:vatio-test-none://nowhere/db", {"user": "x"})
+    with pytest.raises(Exception):
+        warehouse.daily_warehouse_load(spark, lay, target, "2025-05-09")
+
+
+def test_nightly_run_stops_at_the_first_failing_step(spark):
+    from vatio.plans import reporting
+
+    folder = new_folder(spark, "exports")
+    c, _, t = raw_frames(spark)
+    c.write.parquet(f"{folder}/clientes_ext.parquet")
+    t.write.parquet(f"{folder}/transacciones_ext.parquet")  # the supplier export is missing
+    lay = layout(spark)
+    with pytest.raises(Exception):
+        reporting.nightly_curation_run(spark, folder, lay, new_folder(spark, "report"), "2025-05-09")
+    assert spark.table(lay.name("co_clientes")).count() == 3
+    assert not spark.catalog.tableExists(lay.name("co_transacciones"))
