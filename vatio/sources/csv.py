@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 # two apart. A field holding exactly this marker would read as null.
 _NULL_MARKER = "\u0000"
 
-_READ_OPTIONS = {
+CSV_READ_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
@@ -37,7 +37,7 @@ _READ_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-_WRITE_OPTIONS = {
+CSV_WRITE_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
@@ -62,7 +62,7 @@ def read_csv(
     With ``schema=None`` the types are inferred, which scans the data once more. A
     missing path raises. ``mode`` is Spark's parse mode; FAILFAST raises on a malformed
     record instead of guessing."""
-    reader = spark.read.options(**{**_READ_OPTIONS, "sep": sep, "mode": mode})
+    reader = spark.read.options(**{**CSV_READ_OPTIONS, "sep": sep, "mode": mode})
     if schema is None:
         reader = reader.option("inferSchema", "true").option("samplingRatio", "1.0")
     else:
@@ -73,7 +73,7 @@ def read_csv(
 def write_csv(df: DataFrame, path: str, mode: str = "error", sep: str = ",") -> None:
     """Write a DataFrame as CSV with a header into its own folder, so that ``read_csv``
     with the same schema and separator gives back the same rows."""
-    df.write.mode(mode).options(**{**_WRITE_OPTIONS, "sep": sep}).csv(path)
+    df.write.mode(mode).options(**{**CSV_WRITE_OPTIONS, "sep": sep}).csv(path)
 
 
 def infer_csv_types(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
@@ -118,7 +118,7 @@ def split_csv_records(
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
     raw = (
-        spark.read.options(**{**_READ_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT})
+        spark.read.options(**{**CSV_READ_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT})
         .schema(with_corrupt)
         .csv(path)
     )

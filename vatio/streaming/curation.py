@@ -34,7 +34,7 @@ from vatio.plans.layout import (
 )
 from vatio.sources import exports
 from vatio.sources.catalog import RUN_DATE_PARTITIONS, register_existing_table
-from vatio.sources.csv import _READ_OPTIONS
+from vatio.sources.csv import CSV_READ_OPTIONS
 from vatio.sources.versioned import current_version, publish_version
 
 DAILY_ROW_TOTALS_TABLE = "totales_diarios_filas"
@@ -50,7 +50,7 @@ def read_landing(
     reader = spark.readStream.schema(exports.RAW_SCHEMAS[table]).format(file_format)
     if file_format == "csv":
         # a malformed record stops the stream (and is raised) instead of being read as nulls
-        reader = reader.options(**{**_READ_OPTIONS, "mode": "FAILFAST"})
+        reader = reader.options(**{**CSV_READ_OPTIONS, "mode": "FAILFAST"})
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(landing)
