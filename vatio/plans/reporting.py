@@ -18,7 +18,7 @@ from vatio.plans.layout import (
     TRANSACTIONS_TABLE,
     TableLayout,
 )
-from vatio.sources.catalog import catalog_sql
+from vatio.sources.catalog import quote_name
 from vatio.sources.csv import read_csv, write_csv
 
 
@@ -33,13 +33,19 @@ def transactions_report(
     Without ``run_date`` it covers every load the tables hold, so repeated loads
     multiply rows. With ``run_date`` all three tables are restricted to that run date's
     partition (pruned at the scan). Hot customers and suppliers are salted over
-    ``salt_buckets`` tasks (None: plain joins). The session's current database is
-    restored."""
+    ``salt_buckets`` tasks (None: plain joins). The tables are named with their
+    database, so the session's current database is never changed (and queries running
+    concurrently in the session are not affected)."""
     partition = dates.partition_spec(run_date) if run_date is not None else None
-    return catalog_sql(
-        spark,
-        report_sql(TRANSACTIONS_TABLE, CUSTOMERS_TABLE, SUPPLIERS_TABLE, partition, salt_buckets),
-        database,
+    db = quote_name(database)
+    return spark.sql(
+        report_sql(
+            f"{db}.{TRANSACTIONS_TABLE}",
+            f"{db}.{CUSTOMERS_TABLE}",
+            f"{db}.{SUPPLIERS_TABLE}",
+            partition,
+            salt_buckets,
+        )
     )
 
 
