@@ -73,3 +73,16 @@ def test_salted_sql_equals_plain_sql(spark):
         salted = reporting.transactions_report(spark, lay.database, run_date, salt_buckets=4).collect()
         plain = reporting.transactions_report(spark, lay.database, run_date, salt_buckets=None).collect()
         assert salted == plain
+
+
+def test_catalog_sql_restores_database_on_error(spark):
+    import pytest
+
+    from vatio.sources.catalog import catalog_sql
+
+    lay = curated(spark)
+    before = spark.catalog.currentDatabase()
+    assert catalog_sql(spark, "SELECT count(*) AS n FROM co_clientes", lay.database).first().n == 3
+    with pytest.raises(Exception):
+        catalog_sql(spark, "SELECT * FROM no_such_table", lay.database)
+    assert spark.catalog.currentDatabase() == before
