@@ -17,3 +17,24 @@ def test_curation_has_no_python_and_no_exchange(spark):
         assert "Exchange" not in p
         assert "EvalPython" not in p and "ArrowEvalPython" not in p and "BatchEvalPython" not in p
         assert "WholeStageCodegen" in p or "*(" in p
+
+
+def test_report_joins_on_salted_keys_when_dimensions_are_large(spark):
+    from helpers import layout
+    from vatio.plans import curation, reporting
+
+    lay = layout(spark)
+    c, s, t = raw_frames(spark)
+    curation.curate_customers(c, lay, "2025-05-09")
+    curation.curate_suppliers(s, lay, "2025-05-09")
+    curation.curate_transactions(t, lay, "2025-05-09")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = reporting.transactions_report(spark, lay.database)
+        report.collect()
+        p = plan(report)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin [cliente_id" in p and "c_salt" in p and "p_salt" in p
+    assert "BroadcastHashJoin" in p  # the bounded hot-key lists only
