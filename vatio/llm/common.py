@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,22 +32,51 @@ def fold(id_column: str, folds: int) -> Column:
     return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit(""))) % folds
 
 
-class WordHashes(dict):
-    """The 64-bit xxHash of each word, remembered up to a bounded number of words."""
-
-    limit = 500_000
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-MIX = np.uint64(0x9E3779B97F4A7C15)
+def _character_classes(pattern: bytes) -> np.ndarray:
+    """For each byte: 0 white space, 1 part of a word, 2 a character listed in ``pattern``."""
+    classes = np.ones(256, np.uint8)
+    classes[list(pattern)] = 2
+    classes[list(b" \t\n\x0b\x0c\r")] = 0
+    return classes
+
+
+class TokenHashes:
+    """64-bit hashes of the words of a text, all words at once.
+
+    A word is a run of anything but ASCII white space; characters in ``apart`` form words of
+    their own. The hash is a polynomial in the word's bytes modulo 2**64, mixed at the end:
+    every byte is multiplied by a power that depends on its place in the text, words are
+    summed, and each sum is divided by the power of the word's start."""
+
+    base = 0xD6E8FEB86659FD93
+    inverse = pow(base, -1, 1 << 64)
+
+    def __init__(self, apart: bytes = b""):
+        self.classes = _character_classes(apart)
+        self._grow(1 << 14)
+
+    def _grow(self, size: int) -> None:
+        steps = np.full((2, size), 1, np.uint64)
+        steps[0, 1:], steps[1, 1:] = self.base, self.inverse
+        self.up, self.down = np.multiply.accumulate(steps, axis=1)
+
+    def __call__(self, text: bytes) -> np.ndarray:
+        if len(text) > len(self.up):
+            self._grow(2 * len(text))
+        data = np.frombuffer(text, np.uint8)
+        classes = self.classes[data]
+        begins = classes != 0
+        begins[1:] &= classes[1:] != classes[:-1]
+        starts = np.flatnonzero(begins)
+        if not len(starts):
+            return np.empty(0, np.uint64)
+        terms = self.up[: len(data)] * np.where(classes != 0, data, 0)
+        hashes = np.add.reduceat(terms, starts) * self.down[starts]
+        hashes ^= hashes >> np.uint64(32)
+        return hashes * MIX
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:

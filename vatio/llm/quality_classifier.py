@@ -14,7 +14,7 @@ document once, without a shuffle.
 
 from __future__ import annotations
 
-import re
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -23,13 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vatio.llm.common import MIX, WordHashes, by_row, text_bytes
+from vatio.llm.common import MIX, TokenHashes, by_row, text_bytes
 
 SLOT_BITS = 18
 TRAINING_ROWS = 20_000
 REPEATED = np.uint64(1)  # the hash of any token that follows itself
 SHORT = 6.0  # texts with a smaller norm are not scaled up, so that the bias decides more
-TOKEN = re.compile(rb"[0-9a-z\x80-\xff]+|[^\s0-9a-z\x80-\xff]+")
+PUNCTUATION = string.punctuation.encode()
 
 
 class NgramSlots:
@@ -37,10 +37,10 @@ class NgramSlots:
 
     def __init__(self, bits: int = SLOT_BITS):
         self.shift = np.uint64(64 - bits)
-        self.hashes = WordHashes()
+        self.hashes = TokenHashes(PUNCTUATION)
 
     def __call__(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        single = self.hashes.of(TOKEN.findall(text.lower())) * MIX
+        single = self.hashes(text.lower())
         pairs = (single[:-1] ^ (single[1:] >> np.uint64(7))) * MIX
         pairs[single[:-1] == single[1:]] = REPEATED
         slots, counts = np.unique(np.concatenate([single, pairs]) >> self.shift, return_counts=True)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vatio.llm import exact_dedup, packing, quality_classifier, quality_rules, warc
+from vatio.llm import exact_dedup, near_duplicates, packing, quality_classifier, quality_rules, secret_scan, warc
 from vatio.llm.common import fold
 
 
@@ -27,6 +27,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts of the fixed patterns, and all spans."""
+    docs = _table(spark, folder, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.train(secret_scan.labelled_samples(docs)))
+    counts = [
+        F.size(F.filter("base_spans", lambda s, rank=rank: s["rank"] == rank)).cast("long").alias(f"n_{kind}")
+        for rank, kind in enumerate(secret_scan.KINDS[:3])
+    ]
+    digest = F.sha2(secret_scan.listed(F.col("base_spans")).cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), secret_scan.listed(F.col("spans")).alias("spans"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, then read all records back through the index."""
     records = warc.read_records(warc.write_archives(_table(spark, folder, "pages")))
@@ -38,6 +50,11 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near duplicates and its number of links."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
 def cleaned_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document judged by the line and document rules, with its cleaned text."""
     return quality_rules.clean_documents(_table(spark, folder, "documents"))
