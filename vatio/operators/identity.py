@@ -73,36 +73,36 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return edges.groupBy("hi").count().where(F.col("count") > 1).limit(1).count() == 0
 
 
-def connected_labels(ids: DataFrame, memberships: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(id, label) for every id that an edge (hi, lo), hi > lo, touches: the label is the
+    smallest id of its connected component. Rounds go on until they change nothing."""
+    edges = cut_lineage(edges.where(F.col("hi") > F.col("lo")).distinct())
+    while not _is_star_forest(edges):
+        edges = cut_lineage(_small_star(cut_lineage(_large_star(edges))))
+    roots = edges.select(F.col("lo").alias("id"), F.col("lo").alias("label")).distinct()
+    return edges.select(F.col("hi").alias("id"), F.col("lo").alias("label")).unionByName(roots)
+
+
+def connected_labels(ids: DataFrame, memberships: DataFrame) -> DataFrame:
     """Label every id with the smallest id of its connected component.
 
-    ``ids`` has one column ``cliente_id``; ``memberships`` has (cliente_id, key)."""
+    ``ids`` has one column ``cliente_id``; ``memberships`` has (cliente_id, key). A key that
+    many ids share (a placeholder phone) is a hot join key, so the join is salted."""
     key_min = memberships.groupBy("key").agg(F.min("cliente_id").alias("lo"))
-    edges = (
-        memberships.join(key_min, "key")
-        .select(F.col("cliente_id").alias("hi"), "lo")
-        .where(F.col("hi") != F.col("lo"))
-        .distinct()
-    )
-    edges = cut_lineage(edges)
-    for _ in range(max_rounds):
-        if _is_star_forest(edges):
-            break
-        edges = cut_lineage(_small_star(cut_lineage(_large_star(edges))))
-    else:
-        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
+    edges = salted_join(memberships, key_min, "key", "inner").select(F.col("cliente_id").alias("hi"), "lo")
+    labels = connected_components(edges).withColumnRenamed("id", "cliente_id")
     return (
         ids.distinct()
-        .join(edges.select(F.col("hi").alias("cliente_id"), F.col("lo").alias("label")), "cliente_id", "left")
+        .join(labels, "cliente_id", "left")
         .select("cliente_id", F.coalesce("label", "cliente_id").alias("label"))
     )
 
 
-def customer_identity_clusters(customers: DataFrame, max_rounds: int = 64) -> DataFrame:
+def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     """One row per distinct cliente_id: cluster_id (smallest id in its cluster) and
     cluster_size (distinct ids in it). Ids linked to nothing are clusters of one."""
     ids = customers.select("cliente_id").where(F.col("cliente_id").isNotNull())
-    labels = connected_labels(ids, contact_keys(customers), max_rounds)
+    labels = connected_labels(ids, contact_keys(customers))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "cliente_id", F.col("label").alias("cluster_id"), "cluster_size"
