@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vatio.llm import exact_dedup, near_duplicates, packing, quality_classifier, quality_rules, secret_scan, warc
+from vatio.llm import exact_dedup, language_model, near_duplicates, packing, quality_classifier, quality_rules, secret_scan, warc
 from vatio.llm.common import fold
 
 
@@ -45,6 +45,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-probability of every document under a model of nine tenths of them."""
+    docs, held_out = _table(spark, folder, "documents"), fold("doc_id", 10) == 0
+    scored = language_model.score_texts(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the document that stands for its text."""
     return exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
