@@ -229,3 +229,10 @@ def near_duplicates(
         F.max("copies").alias("copies"),
         F.max(F.coalesce("links", F.lit(0))).alias("links"),
     ).withColumnRenamed("id", id_column)
+
+
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents with one of each group: the one with the smallest id. Rows with a null
+    id are kept."""
+    found = near_duplicates(docs, id_column, text_column).where(F.col(id_column) != F.col("class_id"))
+    return docs.join(staged(found.select(id_column), "near-copies"), id_column, "left_anti").select(*docs.columns)

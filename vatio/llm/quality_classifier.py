@@ -19,8 +19,9 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vatio.llm.common import MIX, TokenHashes, by_row, text_bytes
@@ -140,26 +141,31 @@ def train(
     return np.frombuffer(model[0], np.float32) if model else np.zeros((1 << bits) + 1, np.float32)
 
 
-def score(docs: DataFrame, weights: np.ndarray, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, score, predicted) per document: the probability that its quality is 1, and 1
-    where that is at least one half. Null and empty texts are scored by the bias alone;
-    rows that repeat an id are scored one by one."""
-    return with_score(docs.select(F.col(id_column), F.col(text_column)), weights, text_column).drop(text_column)
-
-
-def with_score(docs: DataFrame, weights: np.ndarray, text_column: str = "text") -> DataFrame:
-    """The documents with ``score`` and ``predicted`` added (replacing such columns)."""
+def quality(docs: DataFrame, weights: np.ndarray, text_column: str = "text") -> Column:
+    """The probability that a document's quality is 1, as a column of ``docs``."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
-    bits = (len(weights) - 1).bit_length() - 1 if len(weights) > 1 else 0
+    bits = (len(weights) - 1).bit_length() - 1
 
     @F.pandas_udf("double")
-    def probability(texts):
+    def probability(texts: pd.Series) -> pd.Series:
         slots_of, w = NgramSlots(bits), shared.value
-        return texts.map(lambda text: _probability(w, *slots_of(text)))
+        return pd.Series([_probability(w, *slots_of(text)) for text in texts], dtype="float64")
+
+    return probability(text_bytes(text_column))
 
-    scored = docs.withColumn("score", probability(text_bytes(text_column)))
+
+def score(docs: DataFrame, weights: np.ndarray, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(id, score, predicted) per document: the probability that its quality is 1, and 1
+    where that is at least one half. Null and empty texts are scored by the bias alone;
+    rows that repeat an id are scored one by one; an empty table gives no rows."""
+    scored = docs.select(F.col(id_column), quality(docs, weights, text_column).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def keep_good(docs: DataFrame, weights: np.ndarray, text_column: str = "text") -> DataFrame:
+    """The documents whose score is at least one half, with all their columns."""
+    return docs.where(quality(docs, weights, text_column) >= 0.5)
+
+
 def _probability(weights: np.ndarray, slots: np.ndarray, x: np.ndarray) -> float:
     return float(_sigmoid(float(weights[slots] @ x) + float(weights[-1])))

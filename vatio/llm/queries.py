@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vatio.llm import exact_dedup, language_model, near_duplicates, packing, quality_classifier, quality_rules, secret_scan, warc
+from vatio.llm import exact_dedup, html_text, language_model, near_duplicates, packing, quality_classifier, quality_rules, secret_scan, sentence_pieces, warc
 from vatio.llm.common import fold
 
 
@@ -17,6 +17,17 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded into SentencePiece ids."""
+    encoded = sentence_pieces.encode(_table(spark, folder, "documents"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids")
+
+
+def pieces_restored(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded into SentencePiece ids and decoded again."""
+    return sentence_pieces.decode(piece_ids(spark, folder))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, learnt from two thirds of the labels; rows of
     the held-out third are marked."""
@@ -67,6 +78,11 @@ def cleaned_documents(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.clean_documents(_table(spark, folder, "documents"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as training sequences; the ids of each piece as a checksum."""
     packed = packing.pack_documents(_table(spark, folder, "documents"))

@@ -24,7 +24,7 @@ HEXADECIMAL = r"(?<![0-9a-f])[0-9a-f]{24,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 
 FIRST, CODES = 43, 80  # '+' to 'z': the characters of a candidate
-SAMPLE_DOCUMENTS = 1_000
+SAMPLE_DOCUMENTS = 250
 MOST = 4.0  # one pair never decides alone
 THRESHOLD = 12.0  # natural logarithm of the likelihood ratio
 SPANS = "array<struct<start:int,rank:int,end:int,text:string>>"
@@ -43,9 +43,9 @@ def labelled_samples(docs: DataFrame, text_column: str = "text", rows: int = SAM
     words of the same texts, joined the way code and addresses join them, are identifiers.
     """
     texts = docs.select(F.col(text_column).alias("t")).where(F.length("t") > 0).limit(rows)
-    digest = F.unhex(F.sha2(F.col("t").cast("binary"), 512))
+    digests = [F.unhex(F.sha2(F.concat(F.lit(str(k)), "t").cast("binary"), 512)) for k in range(8)]
     apart = r"[^A-Za-z0-9]+"
-    samples = [(F.base64(digest), True), (F.hex(digest), True)]
+    samples = [(write(digest), True) for digest in digests for write in (F.base64, F.hex)]
     samples += [(F.regexp_replace("t", apart, joint), False) for joint in ("_", "-", "/")]
     samples.append((F.regexp_replace(F.initcap("t"), apart, ""), False))
     rows_of = F.array(*(F.struct(text.alias("text"), F.lit(secret).alias("secret")) for text, secret in samples))
@@ -97,6 +97,21 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
     return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(SPANS))
 
 
+def _with_spans(docs: DataFrame, scores: list[float], text_column: str, threshold: float) -> DataFrame:
+    """The documents with the columns ``_base_spans`` and ``_spans``."""
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    long_value = lambda s: F.char_length(F.regexp_extract(s["text"], ASSIGNED, 2)) >= 6
+    fixed = (
+        F.filter(_matches(text, ASSIGNED, "assign"), long_value),
+        _matches(text, ACCESS_KEY, "access"),
+        _matches(text, HEXADECIMAL, "hex"),
+    )
+    found = docs.withColumns({"_base_spans": F.array_sort(F.concat(*fixed)), "_spans": _matches(text, CANDIDATE, "random")})
+    apart = lambda c: ~F.exists("_base_spans", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
+    random = F.filter("_spans", lambda c: apart(c) & (likelihood_ratio(c["text"], scores) > threshold))
+    return found.withColumn("_spans", F.array_sort(F.concat("_base_spans", random)))
+
+
 def find_secrets(
     docs: DataFrame, scores: list[float], id_column: str = "doc_id", text_column: str = "text", threshold: float = THRESHOLD
 ) -> DataFrame:
@@ -107,25 +122,19 @@ def find_secrets(
     ``KINDS`` and its text. A null text has no spans. Rows that repeat an id are scanned
     one by one; an empty table gives no rows.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    long_value = lambda s: F.char_length(F.regexp_extract(s["text"], ASSIGNED, 2)) >= 6
-    found = rows.select(
-        "id",
-        "text",
-        F.array_sort(
-            F.concat(
-                F.filter(_matches(text, ASSIGNED, "assign"), long_value),
-                _matches(text, ACCESS_KEY, "access"),
-                _matches(text, HEXADECIMAL, "hex"),
-            )
-        ).alias("base_spans"),
-        _matches(text, CANDIDATE, "random").alias("candidates"),
-    )
-    apart = lambda c: ~F.exists("base_spans", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
-    random = F.filter("candidates", lambda c: apart(c) & (likelihood_ratio(c["text"], scores) > threshold))
-    spans = F.array_sort(F.concat("base_spans", random)).alias("spans")
-    return found.select(F.col("id").alias(id_column), F.col("text").alias(text_column), "base_spans", spans)
+    found = _with_spans(docs.select(id_column, text_column), scores, text_column, threshold)
+    return found.withColumnsRenamed({"_base_spans": "base_spans", "_spans": "spans"})
+
+
+def redact_secrets(
+    docs: DataFrame, scores: list[float], text_column: str = "text", size_column: str | None = None, threshold: float = THRESHOLD
+) -> DataFrame:
+    """The documents, with all their columns, and a mark in place of each secret. The new
+    length of the text is put into ``size_column`` if one is named. Null texts stay null."""
+    done = _with_spans(docs, scores, text_column, threshold).withColumn(text_column, redacted(F.col(text_column), F.col("_spans")))
+    if size_column:
+        done = done.withColumn(size_column, F.char_length(text_column).cast("long"))
+    return done.select(*docs.columns)
 
 
 def listed(spans: Column) -> Column:
