@@ -37,9 +37,14 @@ def _blocks(content: Column, size: int) -> Column:
 
 def _name_blocks(docs: DataFrame, id_column: str, text_column: str, size: int) -> DataFrame:
     """(row, id, digest, at, width, name): one row per block; ``row`` numbers the blocks."""
-    texts = docs.select(F.col(id_column).alias("id"), ascii_lower(F.col(text_column)).cast("binary").alias("content"))
-    blocks = texts.select(
+    # numbered before the blocks are unfolded, so that all blocks of a text share the number
+    texts = docs.select(
         F.monotonically_increasing_id().alias("doc"),
+        F.col(id_column).alias("id"),
+        ascii_lower(F.col(text_column)).cast("binary").alias("content"),
+    )
+    blocks = texts.select(
+        "doc",
         "id",
         F.sha2("content", 256).alias("digest"),
         F.ceil(F.greatest(F.octet_length("content"), F.lit(1)) / size).alias("width"),
