@@ -13,6 +13,8 @@ remembered (a bounded number of words per worker).
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,6 +29,10 @@ END_ID = 1
 SEQUENCE_LENGTH = 2048
 
 
+#: a word and the punctuation after it, between which tokens always part
+ENDING = re.compile(rb"(.*[a-z])([!-@\[-`{-~]+)", re.DOTALL)
+
+
 class WordTokens(dict):
     """The token ids of each word as little-endian unsigned 32-bit integers."""
 
@@ -36,17 +42,22 @@ class WordTokens(dict):
         super().__init__()
         self.tokenizer = tokenizer
 
-    def encode(self, text: bytes) -> bytes:
-        lowered = text if b"<|" in text else text.lower()
-        words = lowered.split()
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        split = [(text if b"<|" in text else text.lower()).split() for text in texts]
         if len(self) >= self.limit:
             self.clear()
-        new = list({word for word in words if word not in self})
+        new = [word for word in set().union(*split) if word not in self]
         if new:
-            found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            for word, encoding in zip(new, found):
-                self[word] = np.array(encoding.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+            cut = {word: ENDING.fullmatch(word) for word in new if b"<|" not in word}
+            parts = {part for found in cut.values() if found for part in found.groups()}
+            whole = [word for word in parts | {w for w in new if not cut.get(w)} if word not in self]
+            found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in whole], add_special_tokens=False)
+            for word, encoding in zip(whole, found):
+                self[word] = array("I", encoding.ids).tobytes()
+            for word, found in cut.items():
+                if found:
+                    self[word] = self[found[1]] + self[found[2]]
+        return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
 _loaded: dict[int, WordTokens] = {}
@@ -106,8 +117,8 @@ def pack_documents(
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part, out = batch.slice(first, 1000), []
-                for key, text in zip(part[0].to_pylist(), part[1].to_pylist()):
-                    ids = encode(text) + end
+                for key, found in zip(part[0].to_pylist(), encode(part[1].to_pylist())):
+                    ids = found + end
                     total, start = len(ids) // 4, 0
                     for length in piece_lengths(total, sequence_length):
                         out.append((key, start, length, total, ids[4 * start : 4 * (start + length)]))
