@@ -67,6 +67,7 @@ class PieceEncoder:
 
         self.vocabulary = vocabulary
         self.ids = {p: i for i, (p, use) in enumerate(zip(vocabulary.pieces, vocabulary.usable)) if use}
+        self.inside = {pair for piece in self.ids for pair in zip(piece, piece[1:])}
         self.automaton = ahocorasick.Automaton()
         for piece, i in self.ids.items():
             self.automaton.add_word(piece, (len(piece), piece, vocabulary.scores[i]))
@@ -165,8 +166,20 @@ class PieceEncoder:
         return b"".join(map(self.words.__getitem__, units))
 
     def _encoded(self, unit: str) -> bytes:
+        """Ids of a word, from those of the parts between which no piece reaches."""
+        text = unit.replace(" ", SPACE)
+        cuts = [k for k, pair in enumerate(zip(text, text[1:]), 1) if pair not in self.inside]
+        found = []
+        for start, end in zip([0, *cuts], [*cuts, len(text)]):
+            part = text[start:end]
+            if part not in self.words:
+                self.words[part] = self._part(part)
+            found.append(self.words[part])
+        return b"".join(found)
+
+    def _part(self, part: str) -> bytes:
         ids: list[int] = []
-        for piece in self.segment(unit.replace(" ", SPACE)):
+        for piece in self.segment(part):
             known = self.ids.get(piece)
             if known is not None:
                 ids.append(known)
