@@ -81,3 +81,13 @@ def test_nightly_run_stops_at_the_first_failing_step(spark):
         reporting.nightly_curation_run(spark, folder, lay, new_folder(spark, "report"), "2025-05-09")
     assert spark.table(lay.name("co_clientes")).count() == 3
     assert not spark.catalog.tableExists(lay.name("co_transacciones"))
+
+
+def test_append_keeps_stored_rows_when_the_catalog_entry_is_lost(spark):
+    target = CatalogWarehouse(unique_name("lost"), location=new_folder(spark, "warehouse"))
+    assert target.append(spark.createDataFrame([(1, "a")], "id long, name string"), "t") == 1
+    spark.sql(f"DROP TABLE {target.table_name('t')}")
+    target.append(spark.createDataFrame([(2, "b")], "id long, name string"), "t")
+    assert sorted(r.id for r in spark.table(target.table_name("t")).collect()) == [1, 2]
+    with pytest.raises(ValueError):
+        target.append(spark.createDataFrame([(3, "c", 0)], "id long, name string, more int"), "t")

@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from vatio.sources.catalog import ensure_database
+from vatio.sources.catalog import ensure_database, ensure_table
 
 
 def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
@@ -62,17 +62,14 @@ class CatalogWarehouse:
         spark = df.sparkSession
         name = self.table_name(table)
         observed, obs = _observed(df)
-        if spark.catalog.tableExists(name):
-            columns = spark.table(name).columns
-            missing = [c for c in columns if c not in df.columns]
-            if missing:
-                raise ValueError(f"warehouse table {name} needs columns {missing}")
-            observed.select(*columns).write.insertInto(name)
-        else:
-            where = f"{self.location.rstrip('/')}/_database" if self.location else None
-            ensure_database(spark, self.schema, where)
-            writer = observed.write.format(self.file_format).mode("append")
-            if self.location:
-                writer = writer.option("path", f"{self.location.rstrip('/')}/{table}")
-            writer.saveAsTable(name)
+        ensure_database(spark, self.schema, f"{self.location.rstrip('/')}/_database" if self.location else None)
+        root = self.location or spark.catalog.getDatabase(self.schema).locationUri
+        # an entry over the table's folder first: rows stored there stay if the entry was lost
+        ensure_table(spark, df, self.schema, table, f"{root.rstrip('/')}/{table}", self.file_format, partition_cols=())
+        columns = spark.table(name).columns
+        missing = [c for c in columns if c not in df.columns]
+        extra = [c for c in df.columns if c not in columns]
+        if missing or extra:
+            raise ValueError(f"columns do not match warehouse table {name}: missing {missing}, extra {extra}")
+        observed.select(*columns).write.insertInto(name)
         return obs.get["rows"]
