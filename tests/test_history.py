@@ -50,3 +50,16 @@ def test_dedup_keeps_distinct_versions(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, None), (2, None)], "id bigint, s string")
     assert sorted(history.transactions_dedup(df).collect(), key=str) == sorted(
         [(1, "a"), (1, "b"), (2, None)], key=str)
+
+
+def _customers(spark, rows):
+    ddl = "cliente_id long, nombre string, tipo_cliente string, email string, telefono string, fecha_ejecucion date"
+    return spark.createDataFrame([(k, name, "t", "e", "p", day) for k, name, day in rows], ddl)
+
+
+def test_merge_keeps_earlier_customers_when_the_catalog_entry_is_lost(spark):
+    layout, day = sandbox_layout(spark), dt.date(2025, 5, 8)
+    history_plans.merge_customer_load(spark, _customers(spark, [(1, "Zoe", day), (2, "Luz", day)]), layout)
+    spark.sql(f"DROP TABLE {layout.name(history_plans.CURRENT_CUSTOMERS_TABLE)}")
+    merged = history_plans.merge_customer_load(spark, _customers(spark, [(1, "Ana", day)]), layout)
+    assert {r.cliente_id: r.nombre for r in merged.collect()} == {1: "Ana", 2: "Luz"}

@@ -32,9 +32,12 @@ def merge_latest(
     """Upsert one load into a current table: matched keys take the load's row when the
     load is at least as new, new keys are inserted, other keys keep their row. Merging
     the same load again gives the same table."""
-    incoming = load.select(key, *attributes, order_col)
-    both = incoming if current is None else current.select(key, *attributes, order_col).unionByName(incoming)
-    return latest_per_key(both, key, order_col, attributes)
+    columns = [key, *attributes, order_col]
+    both = load.select(*columns, F.lit(1).alias("_incoming"))
+    if current is not None:
+        both = both.unionByName(current.select(*columns, F.lit(0).alias("_incoming")))
+    # among rows of one date the load's come first, so a corrected load replaces its rows
+    return latest_per_key(both, key, order_col, ["_incoming", *attributes]).select(*columns)
 
 
 def transactions_dedup(curated: DataFrame) -> DataFrame:

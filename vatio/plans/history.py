@@ -20,7 +20,7 @@ from vatio.operators.history import (
     merge_latest,
 )
 from vatio.plans.layout import TableLayout
-from vatio.sources.versioned import publish_version
+from vatio.sources.versioned import current_version, publish_version
 
 CURRENT_CUSTOMERS_TABLE = "co_clientes_actual"
 LATEST_TRANSACTIONS_TABLE = "co_transacciones_vigentes"
@@ -36,7 +36,7 @@ def _merge_into(
     order_col: str = "fecha_ejecucion",
 ) -> DataFrame:
     name = layout.name(table)
-    current = spark.table(name) if spark.catalog.tableExists(name) else None
+    current = current_version(spark, layout.database, table, layout.path(table))
     merged = merge_latest(current, load, key, order_col, attributes)
     publish_version(merged, layout.database, table, layout.path(table), uuid.uuid4().hex[:12])
     return spark.table(name)
