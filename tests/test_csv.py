@@ -75,3 +75,19 @@ def test_quarantine_reasons_and_clean_rows(spark):
     bad = [(r.record, r.reason) for r in quarantine.orderBy("file_position").collect()]
     assert bad == [("2,x", "field_count"), ("3,x,y,z", "field_count"), ("abc,x,y", "bad_id"),
                    ("99999999999999999999,x,y", "bad_id")]
+
+
+def test_columns_in_another_order_raise(spark):
+    folder = new_folder(spark, "csv")
+    write_csv(spark.createDataFrame([("x@mail.co", "Ana")], "email string, nombre string"), folder)
+    with pytest.raises(Exception):
+        read_csv(spark, folder, "nombre string, email string").collect()
+
+
+def test_long_quoted_text_in_a_malformed_record_is_quarantined(spark):
+    folder = new_folder(spark, "csv")
+    text = "id,note\n1,ok\nbad,\"" + "x, " * 20_000 + "\"\n"
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(folder)
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("note", T.StringType())])
+    clean, quarantine = split_csv_records(spark, folder, schema, new_folder(spark, "split"))
+    assert clean.count() == 1 and [r.reason for r in quarantine.collect()] == ["bad_id"]

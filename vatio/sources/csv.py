@@ -35,6 +35,8 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    # a header whose names differ from the declared schema raises instead of swapping columns
+    "enforceSchema": "false",
 }
 
 CSV_WRITE_OPTIONS = {
@@ -96,7 +98,7 @@ _CORRUPT = "_corrupt_record"
 
 def _field_count(record):
     """Fields in one raw CSV record: separators are the commas outside quoted text."""
-    unquoted = F.regexp_replace(record, r'"(?:[^"]|"")*"', "")
+    unquoted = F.regexp_replace(record, '"[^"]*"', "")
     return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
 
 
