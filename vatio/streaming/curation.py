@@ -188,7 +188,9 @@ def stream_daily_totals(
             .option("checkpointLocation", f"{cp}/{name}")
         )
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        queries.append(_run(w.start(), wait))
+        queries.append(w.start())
+    for query in queries:
+        _run(query, wait)
     return queries[0], queries[1]
 
 
@@ -211,7 +213,7 @@ def stream_customer_upsert(
     layout: TableLayout,
     checkpoint: str,
     file_format: str = "parquet",
-    order_pattern: str = r"(\d+)[^/]*$",
+    order_pattern: str = r"(\d+)[^\d/]*$",
     available_now: bool = True,
     wait: bool = True,
 ) -> StreamingQuery:
@@ -224,7 +226,7 @@ def stream_customer_upsert(
     merging a replayed batch again changes nothing."""
     raw = read_landing(spark, landing, exports.CUSTOMERS, file_format)
     ordered = raw.withColumn(
-        "load_order", F.regexp_extract(F.input_file_name(), order_pattern, 1).try_cast("int")
+        "load_order", F.regexp_extract(F.input_file_name(), order_pattern, 1).try_cast("bigint")
     )
     curated = cleaning.customer_text_fixes(ordered)
     curated = cleaning.normalize_phones(cleaning.filter_valid_emails(cleaning.drop_null_rows(curated)))
@@ -233,7 +235,7 @@ def stream_customer_upsert(
     attributes = history.CUSTOMER_ATTRIBUTES
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = current_version(spark, layout.database, table)
+        previous = current_version(spark, layout.database, table, root)
         merged = history.merge_latest(previous, batch, "cliente_id", "load_order", attributes)
         publish_version(merged, layout.database, table, root, str(batch_id))
 
