@@ -82,8 +82,6 @@ def customer_consumption_segments(
         .fit(assembled)
         .transform(assembled)
     )
-    # never ask for more segments than there are customers
-    k = max(1, min(k, scaled.count()))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(scaled)
     assigned = model.transform(scaled).select(
         "cliente_id", "cluster", "monthly_kwh", "monthly_valor", "active_months"
@@ -102,21 +100,19 @@ def customer_consumption_segments(
 
 
 def consumption_forecast(
-    tx: DataFrame, run_date: str | _dt.date | None = None, history_months: int = 12
+    tx: DataFrame, run_date: str | _dt.date | None = None
 ) -> DataFrame:
     """Forecast each customer's consumption for the month after the run date's month.
 
-    History: the customer's monthly sums in the ``history_months`` months up to the run
-    date's month, months without rows counting as 0 from its first active month on. A
+    History: the customer's monthly sums of rows dated up to the run date, months without
+    rows counting as 0 from its first active month on. A
     least-squares line through them is extended one month ahead (never below 0); with
     fewer than three months of history the forecast is the mean. One row per customer
     with history: cliente_id, forecast_month, forecast_kwh, history_months, method."""
     d = resolve_run_date(run_date)
     last = _dt.date(d.year, d.month, 1)
     target_idx = d.year * 12 + d.month  # index of the month after the run date's month
-    first_idx = target_idx - history_months
-    monthly = monthly_history(tx).withColumn("x", _months_index("month"))
-    window = monthly.where((F.col("x") >= first_idx) & (F.col("x") < target_idx))
+    window = monthly_history(tx.where(F.col("fecha") <= F.lit(d))).withColumn("x", _months_index("month"))
     starts = window.groupBy("cliente_id").agg(F.min("x").alias("x0"))
     grid = starts.select(
         "cliente_id", F.explode(F.sequence(F.col("x0"), F.lit(target_idx - 1))).alias("x")
