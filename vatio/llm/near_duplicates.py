@@ -97,22 +97,27 @@ def _signatures(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return rows.mapInArrow(by_row(make, schema), "id long, words_key binary, bands array<long>, values binary")
 
 
-def _candidates(classes: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+def _shared_bands(classes: DataFrame) -> DataFrame:
+    """(id, band) for the bands that at least two documents share."""
+    banded = classes.select("id", F.explode("bands").alias("band"))
+    ends = banded.groupBy("band").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
+    return banded.join(ends.where("lo < hi").select("band"), "band", "left_semi").select("id", "band")
+
+
+def _candidates(shared: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
     """Distinct (hi, lo) pairs of documents in different groups that share a band, each with
     a pivot of the band. A group takes part in a band with one of its documents."""
-    placed = classes.join(groups, "id", "left").select("id", F.coalesce("label", "id").alias("label"), "bands")
+    banded = shared.join(groups, "id", "left").select("id", F.coalesce("label", "id").alias("label"), "band")
     # exclusive or with the band's own hash orders the ids anew in each band and turn; the
     # same operation on the smallest and largest value gives back the ids
     mask = F.xxhash64("band", F.lit(turn))
     mixed = F.col("id").bitwiseXOR(mask)
-    banded = placed.select("id", "label", F.explode("bands").alias("band"))
     if turn:
         chosen = banded.groupBy("band", "label").agg(F.min(mixed).alias("id"))
         banded = chosen.select("band", F.col("id").bitwiseXOR(mask).alias("id"))
     pivots = banded.groupBy("band").agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.min(mixed).alias("mixed"))
     either = F.array_distinct(F.array("lo", "hi", F.col("mixed").bitwiseXOR(mask)))
-    shared = pivots.where("lo < hi").select("band", either.alias("pivots"))
-    met = banded.join(shared, "band").select("id", F.explode("pivots").alias("pivot"))
+    met = banded.join(pivots.where("lo < hi").select("band", either.alias("pivots")), "band").select("id", F.explode("pivots").alias("pivot"))
     return met.where("id != pivot").select(F.greatest("id", "pivot").alias("hi"), F.least("id", "pivot").alias("lo")).distinct()
 
 
@@ -205,13 +210,14 @@ def near_duplicates(
     members = staged(signed.select("id", "words_key").join(words, "words_key").select("id", "text_id", "copies"), "word-classes")
     first = members.where("id = text_id").select("id").distinct()
     classes = staged(signed.join(first, "id", "left_semi").dropDuplicates(["id"]).select("id", "bands", "values"), "classes")
+    shared = staged(_shared_bands(classes), "shared-bands")
     rows = docs.select(F.col(id_column).cast("long").alias("id"), text_bytes(text_column).alias("text"))
 
     spark = docs.sparkSession
     links = spark.createDataFrame([], "hi long, lo long, similarity double")
     groups = spark.createDataFrame([], "id long, label long")
     for turn in count():
-        likely = staged(_prune(_candidates(classes, groups, turn), classes, threshold, tolerance), "likely-pairs")
+        likely = staged(_prune(_candidates(shared, groups, turn), classes, threshold, tolerance), "likely-pairs")
         involved = staged(likely.select(F.explode(F.array("hi", "lo")).alias("id")).distinct(), "candidate-ids")
         texts = staged(rows.join(involved, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
         first = staged(_connecting(likely), "connecting-pairs")
