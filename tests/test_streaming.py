@@ -2,9 +2,12 @@
 
 import datetime as dt
 
+import pytest
 from helpers import TRANSACTIONS, TX_DDL, CUSTOMERS, CUSTOMER_DDL
 from vatio.operators import analytics, cleaning
+from vatio.plans.curation import curate_transactions
 from vatio.plans.layout import sandbox_layout
+from vatio.sources.catalog import append_once
 from vatio.sources.storage import new_folder
 from vatio.streaming import curation as streaming
 
@@ -78,19 +81,55 @@ def test_file_arriving_again_under_its_name_is_read_once(spark):
     assert spark.table(lay.name("co_transacciones")).count() == len(TRANSACTIONS)
 
 
-def test_uncommitted_files_in_a_stream_table_are_invisible(spark):
+def test_interrupted_batch_lands_once(spark):
+    import glob
+    import os
+
     lay = sandbox_layout(spark)
     landing, cp = new_folder(spark, "landing"), new_folder(spark, "cp")
-    spark.createDataFrame(TRANSACTIONS, TX_DDL).write.parquet(landing)
+    spark.createDataFrame(TRANSACTIONS, TX_DDL).repartition(3).write.parquet(landing)
     streaming.stream_curate_transactions(spark, landing, lay, cp, "2025-05-09")
-    name = lay.name("co_transacciones")
-    # files an interrupted batch might leave in the table's partition folder
-    stray = spark.table(name).limit(3)
-    stray.drop("year", "month", "day").write.mode("append").parquet(
-        lay.path("co_transacciones") + "/year=2025/month=05/day=09"
-    )
+    name, local = lay.name("co_transacciones"), cp.replace("file:", "", 1)
+    want = sorted(spark.table(name).collect(), key=str)
+    # as if the run had stopped after moving all files but one, before committing the batch
+    (written,) = glob.glob(f"{local}/batches/0/*")
+    moved = glob.glob(lay.path("co_transacciones").replace("file:", "", 1) + "/*/*/*/part-*")[0]
+    os.rename(moved, moved.replace(moved[: moved.index("/year=")], written))
+    for file in glob.glob(f"{local}/commits/*") + glob.glob(f"{local}/commits/.*crc"):
+        os.remove(file)
     spark.catalog.refreshTable(name)
-    assert spark.table(name).count() == len(TRANSACTIONS)
+    assert spark.table(name).count() < len(TRANSACTIONS)
+    streaming.stream_curate_transactions(spark, landing, lay, cp, "2025-05-09")
+    assert sorted(spark.table(name).collect(), key=str) == want
+
+
+def test_unfinished_batch_is_invisible_and_written_again(spark):
+    lay = sandbox_layout(spark)
+    rows = cleaning.curate_transactions_frame(spark.createDataFrame(TRANSACTIONS, TX_DDL), "2025-05-09")
+    name, folder = lay.name("co_transacciones"), new_folder(spark, "batch")
+    # a try that stopped halfway leaves files without the mark of success
+    unmarked = rows.limit(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.partitionBy("year", "month", "day").parquet(f"{folder}/stopped")
+    for _ in range(2):
+        append_once(rows, lay.database, "co_transacciones", lay.path("co_transacciones"), folder)
+        assert spark.table(name).count() == len(TRANSACTIONS)
+
+
+@pytest.mark.parametrize("stream_first", [True, False])
+def test_stream_and_batch_runs_share_a_table(spark, stream_first):
+    lay = sandbox_layout(spark)
+    landing, cp = new_folder(spark, "landing"), new_folder(spark, "cp")
+    raw = spark.createDataFrame(TRANSACTIONS, TX_DDL)
+    raw.write.parquet(landing)
+    runs = [
+        lambda: streaming.stream_curate_transactions(spark, landing, lay, cp, "2025-05-09"),
+        lambda: curate_transactions(raw, lay, "2025-05-08"),
+        lambda: curate_transactions(raw, lay, "2025-05-09"),
+    ]
+    for run in runs if stream_first else reversed(runs):
+        run()
+    days = {r.day: r["count"] for r in spark.table(lay.name("co_transacciones")).groupBy("day").count().collect()}
+    assert days == {"08": len(TRANSACTIONS), "09": 2 * len(TRANSACTIONS)}
 
 
 def test_csv_landing_files(spark):

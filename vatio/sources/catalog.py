@@ -20,6 +20,7 @@ from __future__ import annotations
 import contextlib
 import datetime as _dt
 from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -173,6 +174,53 @@ def save_table(
     return name
 
 
+def append_once(
+    df: DataFrame,
+    database: str,
+    table: str,
+    path: str,
+    batch_folder: str,
+    partition_cols: Sequence[str] = RUN_DATE_PARTITIONS,
+) -> None:
+    """Append a batch that may be delivered again after a stop, so that it lands once.
+
+    ``batch_folder`` names the batch: it is the same for every delivery, belongs to this
+    batch alone and lies on the table's file system. The rows are first written there
+    whole, then their files are moved into the table's Parquet partitions. A repeated
+    delivery writes nothing anew and moves only the files that are left, so other files of
+    the partitions, from batch runs or other streams, are never touched."""
+    spark = df.sparkSession
+    name = ensure_table(spark, df, database, table, path, partition_cols=partition_cols)
+    fs = spark._jvm.org.apache.hadoop.fs
+    folder = fs.Path(batch_folder)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def complete() -> list[str]:
+        tries = files.listStatus(folder) if files.exists(folder) else []
+        return [t.getPath().toString() for t in tries if files.exists(fs.Path(t.getPath(), "_SUCCESS"))]
+
+    if not complete():
+        writer = df.select(*spark.table(name).columns).write.partitionBy(*partition_cols)
+        marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marked.parquet(f"{batch_folder}/{unique_name('try')}")
+    (written,) = complete()
+
+    moves, found = [], files.listFiles(fs.Path(written), True)
+    while found.hasNext():
+        source = found.next().getPath()
+        if source.getName() != "_SUCCESS":
+            moves.append((source, source.toString().removeprefix(f"{written}/")))
+    for partition in sorted({target.rpartition("/")[0] for _, target in moves}):
+        values = (unquote(part).split("=", 1) for part in partition.split("/"))
+        spec = ", ".join(f"`{c}` = {sql_string(v)}" for c, v in values)
+        spark.sql(f"ALTER TABLE {quote_name(name)} ADD IF NOT EXISTS PARTITION ({spec})")
+        files.mkdirs(fs.Path(f"{path}/{partition}"))
+    for source, target in moves:
+        if not files.rename(source, fs.Path(f"{path}/{target}")):
+            raise OSError(f"could not move {source} into table {name}")
+    spark.catalog.refreshTable(name)
+
+
 def register_existing_table(
     spark: SparkSession,
     database: str,

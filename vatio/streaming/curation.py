@@ -4,10 +4,10 @@ Every stream reads its files with the declared raw schema and keeps its progress
 checkpoint folder, so a stopped job resumes where it stopped; a file that arrives again
 under the same name is not read twice.
 
-* Curated tables are written by Spark's file sink, partitioned by year/month/day. The
-  sink commits each batch in its metadata log, so readers of the table (by path or
-  through the catalog entry over it) see each batch exactly once even if a batch was
-  interrupted midway. A streamed table is written by its stream only.
+* Curated rows are appended to the same partitioned tables as the batch runs write. Each
+  batch is first stored whole under the checkpoint folder, then its files are moved into
+  the table, so a batch repeated after a stop lands once and hides nobody's rows. The
+  checkpoint folder must lie on the file system of the tables.
 * Merges and totals use ``foreachBatch`` and publish each batch's result as a new table
   version. Totals are the complete per-date result; merges take the newest row per id,
   so applying a replayed batch again changes nothing and each batch lands once.
@@ -19,6 +19,7 @@ under the same name is not read twice.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from vatio.plans.layout import (
     TableLayout,
 )
 from vatio.sources import exports
-from vatio.sources.catalog import RUN_DATE_PARTITIONS, register_existing_table
+from vatio.sources.catalog import append_once, ensure_table
 from vatio.sources.csv import CSV_READ_OPTIONS
 from vatio.sources.versioned import current_version, publish_version
 
@@ -64,31 +65,28 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     return query
 
 
-def _file_sink(
-    df: DataFrame, path: str, checkpoint: str, available_now: bool
+def _append_stream(
+    raw: DataFrame,
+    curate: Callable[[DataFrame, _dt.date], DataFrame],
+    layout: TableLayout,
+    table: str,
+    checkpoint: str,
+    run_date: str | _dt.date | None,
+    available_now: bool,
 ) -> StreamingQuery:
-    writer = (
-        df.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy(*RUN_DATE_PARTITIONS)
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """Curate each batch and append it to a table partitioned by run date. Without a given
+    run date each batch is stamped with the day on which it is curated."""
+    spark, path = raw.sparkSession, layout.path(table)
+    ensure_table(spark, curate(raw, dates.resolve_run_date(run_date)), layout.database, table, path)
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        curated = curate(batch, dates.resolve_run_date(run_date))
+        append_once(curated, layout.database, table, path, f"{checkpoint.rstrip('/')}/batches/{batch_id}")
+        spark.catalog.refreshTable(layout.name(table))
 
-def _ddl(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-
-
-def _register_sink_table(spark: SparkSession, layout: TableLayout, table: str, df: DataFrame) -> None:
-    """Catalog entry over a file-sink folder, made before the first batch so the catalog
-    keeps the declared schema (year/month/day as text). Reads of it go through the
-    sink's metadata log, which lists committed batches only."""
-    register_existing_table(
-        spark, layout.database, table, layout.path(table), _ddl(df), partition_cols=()
-    )
+    writer = raw.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def stream_curate_transactions(
@@ -105,12 +103,10 @@ def stream_curate_transactions(
 
     With ``available_now`` the stream processes every file present and stops (a
     scheduled run); otherwise it keeps running and picks up new files every minute."""
-    d = dates.resolve_run_date(run_date)
-    curated = cleaning.curate_transactions_frame(
-        read_landing(spark, landing, exports.TRANSACTIONS, file_format), d
+    raw = read_landing(spark, landing, exports.TRANSACTIONS, file_format)
+    query = _append_stream(
+        raw, cleaning.curate_transactions_frame, layout, TRANSACTIONS_TABLE, checkpoint, run_date, available_now
     )
-    _register_sink_table(spark, layout, TRANSACTIONS_TABLE, curated)
-    query = _file_sink(curated, layout.path(TRANSACTIONS_TABLE), checkpoint, available_now)
     return _run(query, wait)
 
 
@@ -127,18 +123,16 @@ def stream_curate_customers(
     """Curate customer files as they arrive: good rows to co_clientes, dropped rows with
     their reason to the quarantine table. Two streams, each with its own checkpoint
     under ``checkpoint``, read the same files."""
-    d = dates.resolve_run_date(run_date)
-    good = cleaning.curate_customers_frame(
-        read_landing(spark, landing, exports.CUSTOMERS, file_format), d
-    )
-    rejected = cleaning.stamp_run_date(
-        quality.customer_rejects(read_landing(spark, landing, exports.CUSTOMERS, file_format)), d
-    )
+    raw = read_landing(spark, landing, exports.CUSTOMERS, file_format)
+
+    def rejects(batch: DataFrame, day: _dt.date) -> DataFrame:
+        return cleaning.stamp_run_date(quality.customer_rejects(batch), day)
+
     cp = checkpoint.rstrip("/")
-    _register_sink_table(spark, layout, CUSTOMERS_TABLE, good)
-    _register_sink_table(spark, layout, CUSTOMER_REJECTS_TABLE, rejected)
-    q_good = _file_sink(good, layout.path(CUSTOMERS_TABLE), f"{cp}/curated", available_now)
-    q_bad = _file_sink(rejected, layout.path(CUSTOMER_REJECTS_TABLE), f"{cp}/rejects", available_now)
+    q_good = _append_stream(
+        raw, cleaning.curate_customers_frame, layout, CUSTOMERS_TABLE, f"{cp}/curated", run_date, available_now
+    )
+    q_bad = _append_stream(raw, rejects, layout, CUSTOMER_REJECTS_TABLE, f"{cp}/rejects", run_date, available_now)
     _run(q_good, wait)
     _run(q_bad, wait)
     return q_good, q_bad
@@ -177,6 +171,7 @@ def stream_daily_totals(
     def sink(table: str):
         def write(batch: DataFrame, batch_id: int) -> None:
             publish_version(batch, layout.database, table, layout.path(table), str(batch_id))
+            spark.catalog.refreshTable(layout.name(table))  # the batch has a session of its own
 
         return write
 
@@ -238,6 +233,7 @@ def stream_customer_upsert(
         previous = current_version(spark, layout.database, table, root)
         merged = history.merge_latest(previous, batch, "cliente_id", "load_order", attributes)
         publish_version(merged, layout.database, table, root, str(batch_id))
+        spark.catalog.refreshTable(layout.name(table))  # the batch has a session of its own
 
     w = curated.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
