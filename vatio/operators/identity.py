@@ -67,10 +67,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every node has at most one edge to a lower node and that node has none:
     each component is a star around its smallest id."""
-    inner = edges.select(F.col("hi").alias("lo")).distinct()
-    if edges.join(inner, "lo", "left_semi").limit(1).count():
-        return False
-    return edges.groupBy("hi").count().where(F.col("count") > 1).limit(1).count() == 0
+    ends = [
+        F.struct(F.col(end).alias("node"), F.lit(lower).alias("lower"), F.lit(1 - lower).alias("higher"))
+        for end, lower in (("hi", 1), ("lo", 0))
+    ]
+    nodes = edges.select(F.explode(F.array(*ends)).alias("end")).groupBy("end.node").agg(
+        F.sum("end.lower").alias("lower"), F.max("end.higher").alias("higher")
+    )
+    return nodes.where("lower > 1 or lower = 1 and higher = 1").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
