@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from vatio.llm.common import MIX, TokenHashes, by_row, staged, text_bytes, windows
 from vatio.operators.identity import connected_components
+from vatio.operators.joins import salted_join
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -129,6 +130,18 @@ def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.join(hi, "hi", "left").join(lo, "lo", "left").where(apart).select(*pairs.columns)
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """(id, label) of the groups after joining those that new links connect. Only the
+    labels take part, so later links cost little however large the groups are."""
+    ends = links
+    for end in ("hi", "lo"):
+        ends = ends.join(groups.select(F.col("id").alias(end), F.col("label").alias(f"{end}_label")), end, "left")
+    a, b = F.coalesce("hi_label", "hi"), F.coalesce("lo_label", "lo")
+    joined = staged(connected_components(ends.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))), "joined-groups")
+    moved = salted_join(groups, joined.select(F.col("id").alias("label"), F.col("label").alias("to")), "label")
+    return moved.select("id", F.coalesce("to", "label").alias("label")).unionByName(joined.join(groups, "id", "left_anti"))
+
+
 def _prune(pairs: DataFrame, classes: DataFrame, threshold: float, tolerance: float) -> DataFrame:
     """Drop pairs that are unlikely to reach the threshold; adds the matches of the rest."""
     least = least_matches(threshold, tolerance)
@@ -226,7 +239,7 @@ def near_duplicates(
             found = staged(_verify(_between(part, groups), texts, threshold), "links")
             if not found.isEmpty():
                 grown, links = True, links.unionByName(found)
-                groups = staged(connected_components(links.select("hi", "lo")), "groups")
+                groups = staged(_merged(groups, found), "groups")
         if not grown:
             break
 
