@@ -82,7 +82,9 @@ def customer_consumption_segments(
         .fit(assembled)
         .transform(assembled)
     )
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(scaled)
+    # the row solver also takes fewer distinct customers than segments
+    means = KMeans(k=k, seed=seed, maxIter=max_iter, solver="row", featuresCol="features", predictionCol="cluster")
+    model = means.fit(scaled)
     assigned = model.transform(scaled).select(
         "cliente_id", "cluster", "monthly_kwh", "monthly_valor", "active_months"
     )
