@@ -77,11 +77,13 @@ def test_quarantine_reasons_and_clean_rows(spark):
                    ("99999999999999999999,x,y", "bad_id")]
 
 
-def test_columns_in_another_order_raise(spark):
+def test_columns_go_by_their_header_name(spark):
     folder = new_folder(spark, "csv")
-    write_csv(spark.createDataFrame([("x@mail.co", "Ana")], "email string, nombre string"), folder)
+    write_csv(spark.createDataFrame([("x@mail.co", "12,5")], "email string, nombre string"), folder, sep=";")
+    got = read_csv(spark, folder, "nombre string, email string", sep=";")
+    assert [r.asDict() for r in got.collect()] == [{"nombre": "12,5", "email": "x@mail.co"}]
     with pytest.raises(Exception):
-        read_csv(spark, folder, "nombre string, email string").collect()
+        read_csv(spark, folder, "nombre string, correo string", sep=";").collect()
 
 
 def test_long_quoted_text_in_a_malformed_record_is_quarantined(spark):

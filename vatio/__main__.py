@@ -32,6 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--run-date")
     c.add_argument("--mode", default="append", choices=["append", "replace_partition", "overwrite"])
     c.add_argument("--export-format", default="parquet", choices=["parquet", "csv"])
+    c.add_argument("--separator", default=",", help="field separator of CSV exports")
 
     n = sub.add_parser("nightly", help="curate the exports, then write the report as CSV")
     n.add_argument("--exports", required=True)
@@ -83,7 +84,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "curate":
         layout = TableLayout(args.tables_root, args.database)
         for m in curation.curate_export(
-            spark, args.exports, layout, args.run_date, args.mode, args.export_format
+            spark, args.exports, layout, args.run_date, args.mode, args.export_format, args.separator
         ):
             print(m.as_row())
     elif args.command == "nightly":

@@ -221,12 +221,13 @@ def curate_export(
     run_date: str | _dt.date | None = None,
     mode: str = "append",
     export_format: str = "parquet",
+    separator: str = ",",
 ) -> list[CurationMetrics]:
     """Curate the three raw tables of an export folder for one run date, in order
     customers, suppliers, transactions; the first failure stops the run and raises."""
     d = dates.resolve_run_date(run_date)
     return [
-        curate_customers(exports.read_customers(spark, export_dir, export_format), layout, d, mode),
-        curate_suppliers(exports.read_suppliers(spark, export_dir, export_format), layout, d, mode),
-        curate_transactions(exports.read_transactions(spark, export_dir, export_format), layout, d, mode),
+        curate_customers(exports.read_customers(spark, export_dir, export_format, separator), layout, d, mode),
+        curate_suppliers(exports.read_suppliers(spark, export_dir, export_format, separator), layout, d, mode),
+        curate_transactions(exports.read_transactions(spark, export_dir, export_format, separator), layout, d, mode),
     ]

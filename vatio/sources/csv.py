@@ -59,17 +59,21 @@ def read_csv(
     sep: str = ",",
     mode: str = "FAILFAST",
 ) -> DataFrame:
-    """Read CSV files with a header under a declared schema (no inference pass).
+    """Read CSV files with a header under a declared schema (no inference pass). Columns go
+    by their header name, so their order in the files does not matter; all files of one
+    read have the same order.
 
     With ``schema=None`` the types are inferred, which scans the data once more. A
     missing path raises. ``mode`` is Spark's parse mode; FAILFAST raises on a malformed
     record instead of guessing."""
     reader = spark.read.options(**{**CSV_READ_OPTIONS, "sep": sep, "mode": mode})
     if schema is None:
-        reader = reader.option("inferSchema", "true").option("samplingRatio", "1.0")
-    else:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+        return reader.option("inferSchema", "true").option("samplingRatio", "1.0").csv(path)
+    declared = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    header = reader.csv(path).columns
+    if sorted(header) != sorted(declared.names):
+        return reader.schema(declared).csv(path)  # raises when read, or reads files without rows
+    return reader.schema(T.StructType([declared[name] for name in header])).csv(path).select(*declared.names)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "error", sep: str = ",") -> None:

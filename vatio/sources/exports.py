@@ -65,9 +65,10 @@ def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> Data
 
 
 def read_export(
-    spark: SparkSession, export_dir: str, table: str, fmt: str = "parquet", spread: bool = True
+    spark: SparkSession, export_dir: str, table: str, fmt: str = "parquet", spread: bool = True, separator: str = ","
 ) -> DataFrame:
-    """Read one raw table of an export folder under its declared schema."""
+    """Read one raw table of an export folder under its declared schema; ``separator`` is
+    that of CSV files."""
     schema = RAW_SCHEMAS[table]
     path = export_path(export_dir, table, fmt)
     if fmt == "parquet":
@@ -75,19 +76,19 @@ def read_export(
     elif fmt == "csv":
         from vatio.sources.csv import read_csv
 
-        df = read_csv(spark, path, schema=schema)
+        df = read_csv(spark, path, schema=schema, sep=separator)
     else:
         raise ValueError(f"unsupported export format: {fmt}")
     return spread_small_input(df) if spread else df
 
 
-def read_customers(spark: SparkSession, export_dir: str, fmt: str = "parquet") -> DataFrame:
-    return read_export(spark, export_dir, CUSTOMERS, fmt)
+def read_customers(spark: SparkSession, export_dir: str, fmt: str = "parquet", separator: str = ",") -> DataFrame:
+    return read_export(spark, export_dir, CUSTOMERS, fmt, separator=separator)
 
 
-def read_suppliers(spark: SparkSession, export_dir: str, fmt: str = "parquet") -> DataFrame:
-    return read_export(spark, export_dir, SUPPLIERS, fmt)
+def read_suppliers(spark: SparkSession, export_dir: str, fmt: str = "parquet", separator: str = ",") -> DataFrame:
+    return read_export(spark, export_dir, SUPPLIERS, fmt, separator=separator)
 
 
-def read_transactions(spark: SparkSession, export_dir: str, fmt: str = "parquet") -> DataFrame:
-    return read_export(spark, export_dir, TRANSACTIONS, fmt)
+def read_transactions(spark: SparkSession, export_dir: str, fmt: str = "parquet", separator: str = ",") -> DataFrame:
+    return read_export(spark, export_dir, TRANSACTIONS, fmt, separator=separator)
