@@ -5,17 +5,16 @@ The similarity of two documents is the Jaccard similarity of their sets of five-
 1. Each document gets a MinHash signature. Documents with the same words are one class from
    then on and are never compared with each other.
 2. Signatures are cut into bands. Documents that agree on a whole band meet in its bucket,
-   where each is paired with a few pivots (the bucket's extremes under different orders of
-   the ids), never with all others, so the pairs grow with the documents and not with the
-   square of a group. Buckets of up to three documents yield all their pairs.
-3. The MinHash values of a pair are compared a few at a time. As soon as the posterior
-   probability that the similarity reaches the threshold falls below ``tolerance``, the
-   pair is dropped.
-4. The similarity of the remaining pairs is computed exactly from the texts: first of
-   enough pairs to connect each group, then of all pairs that still lead from one group to
-   another.
-5. Steps 2 to 4 are repeated with other pivots, for pairs between different groups only,
-   until a turn finds no new link.
+   where every pair is judged by its signatures: the MinHash values are compared a few at a
+   time, and as soon as the posterior probability that the similarity reaches the threshold
+   falls below ``tolerance``, the pair is dropped. The remaining pairs connect documents
+   into clusters.
+3. Inside a cluster every pair is judged by its signatures again, and the similarity of the
+   remaining pairs is computed from the texts. They are counted for each document, and
+   they connect the groups.
+
+Large buckets and clusters are cut into blocks, and each task compares one block with
+another, so that its size is bounded. Tasks return one row a document, never the pairs.
 
 A pair at the threshold of 0.8 shares none of the 32 bands with a chance of about 5e-8.
 """
@@ -29,10 +28,10 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vatio.llm.common import MIX, TokenHashes, by_row, staged, text_bytes, windows
+from vatio.llm.common import TokenHashes, by_row, staged, text_bytes, windows
 from vatio.operators.identity import connected_components
 from vatio.operators.joins import salted_join
 
@@ -42,11 +41,14 @@ BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
 STEP = 16  # MinHash values compared at a time
 TOLERANCE = 1e-6
+BLOCK = 256  # documents compared with as many others in one task
+BLOCK_BYTES = 8_000_000  # of text
+PAIRS_AT_A_TIME = 50_000
 
 
-def shingles(words: list[bytes], size: int = WORDS) -> set[tuple[bytes, ...]]:
-    """The runs of ``size`` words; a shorter text is one run."""
-    return set(zip(*(words[k:] for k in range(size)))) if len(words) > size else {tuple(words)}
+def word_runs(words: np.ndarray) -> np.ndarray:
+    """The hashes of the runs of five words; a shorter text is one run."""
+    return windows(words, max(1, min(WORDS, len(words))))
 
 
 def signature(hashes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -74,130 +76,145 @@ def least_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) ->
 
 
 def _signatures(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """(id, words_key, bands, values) of each document with words."""
+    """(id, words_key, size, bands) of each document; a band is four 16-bit MinHash values."""
 
     def make():
         hashes = TokenHashes()
         seeds = np.random.default_rng(7).integers(1, 2**32, HASHES, np.uint32) | np.uint32(1)
-        salts = np.arange(1, BANDS + 1, dtype=np.uint64) * MIX
 
         def row(key, text):
             words = hashes(text.lower())
-            grams = windows(words, max(1, min(WORDS, len(words))))
-            least = signature(grams, seeds)
-            bands = salts.copy()
-            for part in least.reshape(BANDS, ROWS).T:
-                bands = (bands ^ part.astype(np.uint64)) * MIX
-                bands ^= bands >> np.uint64(31)
-            return key, xxhash.xxh128_digest(words.tobytes()), bands.view(np.int64), least.astype(np.uint16).tobytes()
+            least = signature(word_runs(words), seeds)
+            return key, xxhash.xxh128_digest(words.tobytes()), len(text), least.astype(np.uint16).view(np.int64)
 
         return row
 
     rows = docs.select(F.col(id_column).alias("id"), text_bytes(text_column).alias("text")).where(F.col("id").isNotNull())
-    schema = pa.schema([("id", pa.int64()), ("words_key", pa.binary()), ("bands", pa.list_(pa.int64())), ("values", pa.binary())])
-    return rows.mapInArrow(by_row(make, schema), "id long, words_key binary, bands array<long>, values binary")
-
-
-def _shared_bands(classes: DataFrame) -> DataFrame:
-    """(id, band) for the bands that at least two documents share."""
-    banded = classes.select("id", F.explode("bands").alias("band"))
-    ends = banded.groupBy("band").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
-    return banded.join(ends.where("lo < hi").select("band"), "band", "left_semi").select("id", "band")
-
-
-def _candidates(shared: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """Distinct (hi, lo) pairs of documents in different groups that share a band, each with
-    a pivot of the band. A group takes part in a band with one of its documents."""
-    banded = shared.join(groups, "id", "left").select("id", F.coalesce("label", "id").alias("label"), "band")
-    # exclusive or with the band's own hash orders the ids anew in each band and turn; the
-    # same operation on the smallest and largest value gives back the ids
-    mask = F.xxhash64("band", F.lit(turn))
-    mixed = F.col("id").bitwiseXOR(mask)
-    if turn:
-        chosen = banded.groupBy("band", "label").agg(F.min(mixed).alias("id"))
-        banded = chosen.select("band", F.col("id").bitwiseXOR(mask).alias("id"))
-    pivots = banded.groupBy("band").agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.min(mixed).alias("mixed"))
-    either = F.array_distinct(F.array("lo", "hi", F.col("mixed").bitwiseXOR(mask)))
-    met = banded.join(pivots.where("lo < hi").select("band", either.alias("pivots")), "band").select("id", F.explode("pivots").alias("pivot"))
-    return met.where("id != pivot").select(F.greatest("id", "pivot").alias("hi"), F.least("id", "pivot").alias("lo")).distinct()
-
-
-def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose ends are not in one group yet."""
-    hi = groups.select(F.col("id").alias("hi"), F.col("label").alias("a"))
-    lo = groups.select(F.col("id").alias("lo"), F.col("label").alias("b"))
-    apart = F.coalesce("a", "hi") != F.coalesce("b", "lo")
-    return pairs.join(hi, "hi", "left").join(lo, "lo", "left").where(apart).select(*pairs.columns)
-
-
-def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """(id, label) of the groups after joining those that new links connect. Only the
-    labels take part, so later links cost little however large the groups are."""
-    ends = links
-    for end in ("hi", "lo"):
-        ends = ends.join(groups.select(F.col("id").alias(end), F.col("label").alias(f"{end}_label")), end, "left")
-    a, b = F.coalesce("hi_label", "hi"), F.coalesce("lo_label", "lo")
-    joined = staged(connected_components(ends.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))), "joined-groups")
-    moved = salted_join(groups, joined.select(F.col("id").alias("label"), F.col("label").alias("to")), "label")
-    return moved.select("id", F.coalesce("to", "label").alias("label")).unionByName(joined.join(groups, "id", "left_anti"))
-
-
-def _prune(pairs: DataFrame, classes: DataFrame, threshold: float, tolerance: float) -> DataFrame:
-    """Drop pairs that are unlikely to reach the threshold; adds the matches of the rest."""
-    least = least_matches(threshold, tolerance)
+    schema = pa.schema([("id", pa.int64()), ("words_key", pa.binary()), ("size", pa.int64()), ("bands", pa.list_(pa.int64()))])
+    return rows.mapInArrow(by_row(make, schema), "id long, words_key binary, size long, bands array<long>")
+
+
+def _in_blocks(members: DataFrame, blocks: Column) -> DataFrame:
+    """Each member once for every pair of blocks (i, j) that its own block is part of.
+    ``side`` is 0 where a block meets itself, else 1 or 2 for the two blocks."""
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    met = members.withColumn("blocks", blocks.cast("long")).withColumn("own", own)
+    met = met.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
+    ends = {"i": F.least("own", "other"), "j": F.greatest("own", "other"), "side": side}
+    return met.withColumns(ends).drop("own", "other", "blocks")
+
+
+def _all_pairs(ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows of one bucket, in parts; ``ends`` holds for each row where its bucket ends."""
+    rows, parts, size = np.arange(len(ends)), [], 0
+    for apart in count(1):
+        rows = rows[rows + apart < ends[rows]]
+        if len(rows):
+            parts.append((rows, rows + apart))
+            size += len(rows)
+        if parts and (size >= PAIRS_AT_A_TIME or not len(rows)):
+            yield tuple(map(np.concatenate, zip(*parts)))
+            parts, size = [], 0
+        if not len(rows):
+            return
+
+
+def likely_pairs(bands: np.ndarray, sides: np.ndarray, ends: np.ndarray, least: dict[int, int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of rows of one bucket that may reach the threshold, in parts."""
+    values = bands.view(np.uint16).reshape(-1, HASHES)
+    for a, b in _all_pairs(ends):
+        meet = (sides[a] == 0) | (sides[a] != sides[b])
+        a, b = a[meet], b[meet]
+        matches = np.zeros(len(a), np.int64)
+        for n, fewest in least.items():
+            part = values[:, n - STEP : n]
+            matches += (part[a] == part[b]).sum(axis=1)
+            alive = matches >= fewest
+            a, b, matches = a[alive], b[alive], matches[alive]
+        yield a, b
+
+
+def connect(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The labels after joining the groups of each a and b; a label is a row of the group."""
+    while (labels[a] != labels[b]).any():
+        lower = np.minimum(labels[a], labels[b])
+        for end in (labels[a], labels[b]):
+            np.minimum.at(labels, end, lower)
+        while (labels != labels[labels]).any():
+            labels = labels[labels]
+    return labels
+
+
+def _lowest_ids(ids: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For each row the smallest id of its group."""
+    lowest = ids.copy()
+    np.minimum.at(lowest, labels, ids)
+    return lowest[labels]
+
+
+def _clusters(classes: DataFrame, least: dict[int, int]) -> DataFrame:
+    """(id, label) of the documents that likely pairs connect."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16).reshape(-1, HASHES) for k in (2, 3))
-            alive, matches = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int32)
-            for n, fewest in least.items():
-                part = slice(n - STEP, n)
-                matches[alive] += (a[alive, part] == b[alive, part]).sum(axis=1, dtype=np.int32)
-                alive = alive[matches[alive] >= fewest]
-            kept = pa.array(alive)
-            yield pa.record_batch([batch.column(0).take(kept), batch.column(1).take(kept), pa.array(matches[alive])], names=["hi", "lo", "matches"])
-
-    values = classes.select("id", "values")
-    both = pairs.join(values.select(F.col("id").alias("hi"), F.col("values").alias("a")), "hi").join(
-        values.select(F.col("id").alias("lo"), F.col("values").alias("b")), "lo"
-    )
-    return both.select("hi", "lo", "a", "b").mapInArrow(run, "hi long, lo long, matches int")
-
-
-def _verify(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose exact similarity reaches the threshold."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, of_last = None, set()
-        for batch in batches:
-            found = []
-            for hi, lo, a, b in zip(*(c.to_pylist() for c in batch.columns)):
-                if lo != last:
-                    last, of_last = lo, shingles(b.lower().split())
-                of_hi = shingles(a.lower().split())
-                common = len(of_hi & of_last)
-                similarity = common / (len(of_hi) + len(of_last) - common)
-                if similarity >= threshold:
-                    found.append((hi, lo, similarity))
-            columns = zip(*found) if found else ([], [], [])
-            kinds = (pa.int64(), pa.int64(), pa.float64())
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["hi", "lo", "similarity"])
-
-    both = pairs.join(texts.select(F.col("id").alias("hi"), F.col("text").alias("a")), "hi").join(
-        texts.select(F.col("id").alias("lo"), F.col("text").alias("b")), "lo"
-    )
-    return both.select("hi", "lo", "a", "b").mapInArrow(run, "hi long, lo long, similarity double")
-
-
-def _connecting(pairs: DataFrame) -> DataFrame:
-    """For every document its most similar partner and its lowest one."""
-    ends = [F.struct(F.col(a).alias("id"), F.col(b).alias("other")) for a, b in (("hi", "lo"), ("lo", "hi"))]
-    each = pairs.select("matches", F.explode(F.array(*ends)).alias("e")).select("e.id", "e.other", "matches")
-    best = each.groupBy("id").agg(F.max_by("other", F.col("matches")).alias("best"), F.min("other").alias("lowest"))
-    chosen = best.select("id", F.explode(F.array_distinct(F.array("best", "lowest"))).alias("other"))
-    return chosen.select(F.greatest("id", "other").alias("hi"), F.least("id", "other").alias("lo")).distinct()
+            sizes, members = batch.column(0).value_lengths().to_numpy(), batch.column(0).flatten()
+            ids, sides = members.field("id").to_numpy(), members.field("side").to_numpy()
+            bands, labels = members.field("bands").flatten().to_numpy(), np.arange(len(ids))
+            for a, b in likely_pairs(bands, sides, np.repeat(np.cumsum(sizes), sizes), least):
+                labels = connect(labels, a, b)
+            lowest = _lowest_ids(ids, labels)
+            moved = ids != lowest
+            yield pa.record_batch([pa.array(ids[moved]), pa.array(lowest[moved])], names=["hi", "lo"])
+
+    banded = classes.select("id", F.posexplode("bands").alias("place", "band"))
+    sizes = banded.groupBy("place", "band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    shared = staged(banded.join(sizes, ["place", "band"]), "shared-bands")
+    met = _in_blocks(shared.join(classes.select("id", "bands"), "id"), F.ceil(F.col("members") / BLOCK))
+    buckets = met.groupBy("place", "band", "i", "j").agg(F.collect_list(F.struct("id", "side", "bands")).alias("members"))
+    edges = buckets.select("members").where(F.size("members") > 1).mapInArrow(run, "hi long, lo long")
+    return staged(connected_components(edges), "clusters")
+
+
+def similar_pairs(texts: list[bytes], a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
+    """Which of the pairs (a, b) of texts reach the threshold; word runs are compared by
+    their 64-bit hashes."""
+    hashes, found = TokenHashes(), np.zeros(len(a), bool)
+    rows, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    runs = [np.unique(word_runs(hashes(texts[row].lower()))) for row in rows]
+    sizes = np.array([len(r) for r in runs])
+    distinct, codes = np.unique(np.concatenate(runs), return_inverse=True)
+    runs, present = np.split(codes, np.cumsum(sizes)[:-1]), np.zeros(len(distinct), bool)
+    a, b = at[: len(a)], at[len(a) :]
+    order = np.argsort(a, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(a[order])) + 1):
+        one, others = a[part[0]], b[part]
+        present[runs[one]] = True
+        starts = np.cumsum(sizes[others]) - sizes[others]
+        common = np.add.reduceat(present[np.concatenate([runs[k] for k in others])], starts, dtype=np.int64)
+        present[runs[one]] = False
+        found[part] = common / (sizes[one] + sizes[others] - common) >= threshold
+    return found
+
+
+def _links(texts: DataFrame, least: dict[int, int], threshold: float) -> DataFrame:
+    """(id, lowest, links) for the documents of each two blocks of a cluster: the number of
+    similar ones, and the smallest id that they connect it to."""
+
+    def judge(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        ids, sides = group["id"].to_numpy(), group["side"].to_numpy()
+        bands = np.concatenate([chunk.flatten().to_numpy() for chunk in group["bands"].chunks])
+        parts = list(likely_pairs(bands, sides, np.full(len(ids), len(ids)), least))
+        a, b = map(np.concatenate, zip(*parts)) if parts else (np.empty(0, np.int64),) * 2
+        if len(a):
+            similar = similar_pairs(group["text"].to_pylist(), a, b, threshold)
+            a, b = a[similar], b[similar]
+        links = np.bincount(np.concatenate([a, b]), minlength=len(ids))
+        lowest, linked = _lowest_ids(ids, connect(np.arange(len(ids)), a, b)), links > 0
+        return pa.table({"id": ids[linked], "lowest": lowest[linked], "links": links[linked]})
+
+    return texts.groupBy("label", "i", "j").applyInArrow(judge, "id long, lowest long, links long")
 
 
 def near_duplicates(
@@ -210,40 +227,29 @@ def near_duplicates(
     """Group documents that are linked by a similarity of at least ``threshold``.
 
     Returns one row per id: ``class_id`` (smallest id of the group), ``text_id`` (smallest
-    id with the same words), ``copies`` (rows with those words) and ``links`` (other texts
-    verified as similar to this one; groups are connected through such links, so pairs
-    inside a group need not all be compared). Words are compared in lower case. Texts of
+    id with the same words), ``copies`` (rows with those words) and ``links`` (all other
+    texts that are similar to this one). Words are compared in lower case. Texts of
     fewer than five words are similar only to equal ones, and texts without words (null,
     empty) are one class. Ids are whole numbers; rows with a null id are left out, and rows
     that repeat an id count as one document, placed by its lowest class. An empty table
     gives no rows.
     """
-    signed = staged(_signatures(docs, id_column, text_column), "signatures")
+    signed, least = staged(_signatures(docs, id_column, text_column), "signatures"), least_matches(threshold, tolerance)
     words = signed.groupBy("words_key").agg(F.min("id").alias("text_id"), F.count(F.lit(1)).alias("copies"))
     members = staged(signed.select("id", "words_key").join(words, "words_key").select("id", "text_id", "copies"), "word-classes")
     first = members.where("id = text_id").select("id").distinct()
-    classes = staged(signed.join(first, "id", "left_semi").dropDuplicates(["id"]).select("id", "bands", "values"), "classes")
-    shared = staged(_shared_bands(classes), "shared-bands")
+    classes = staged(signed.join(first, "id", "left_semi").dropDuplicates(["id"]).select("id", "size", "bands"), "classes")
+
+    clustered = classes.join(_clusters(classes, least), "id")
+    sizes = clustered.groupBy("label").agg(F.count(F.lit(1)).alias("members"), F.sum("size").alias("bytes"))
+    placed = staged(salted_join(clustered.select("id", "label", "bands"), sizes, "label", "inner", salt_columns=["id"]), "cluster-members")
     rows = docs.select(F.col(id_column).cast("long").alias("id"), text_bytes(text_column).alias("text"))
+    texts = rows.join(placed, "id").dropDuplicates(["id"])
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.col("bytes") / BLOCK_BYTES))
+    links = staged(_links(_in_blocks(texts, F.greatest(blocks, F.lit(1))), least, threshold), "links")
+    groups = connected_components(links.select(F.col("id").alias("hi"), F.col("lowest").alias("lo")))
 
-    spark = docs.sparkSession
-    links = spark.createDataFrame([], "hi long, lo long, similarity double")
-    groups = spark.createDataFrame([], "id long, label long")
-    for turn in count():
-        likely = staged(_prune(_candidates(shared, groups, turn), classes, threshold, tolerance), "likely-pairs")
-        involved = staged(likely.select(F.explode(F.array("hi", "lo")).alias("id")).distinct(), "candidate-ids")
-        texts = staged(rows.join(involved, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
-        first = staged(_connecting(likely), "connecting-pairs")
-        grown = False
-        for part in (first, likely.select("hi", "lo").join(first, ["hi", "lo"], "left_anti")):
-            found = staged(_verify(_between(part, groups), texts, threshold), "links")
-            if not found.isEmpty():
-                grown, links = True, links.unionByName(found)
-                groups = staged(_merged(groups, found), "groups")
-        if not grown:
-            break
-
-    counts = links.select(F.explode(F.array("hi", "lo")).alias("text_id")).groupBy("text_id").agg(F.count(F.lit(1)).alias("links"))
+    counts = links.groupBy(F.col("id").alias("text_id")).agg(F.sum("links").alias("links"))
     placed = members.join(groups.select(F.col("id").alias("text_id"), "label"), "text_id", "left").join(counts, "text_id", "left")
     return placed.groupBy("id").agg(
         F.min(F.coalesce("label", "text_id")).alias("class_id"),
