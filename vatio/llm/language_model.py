@@ -5,8 +5,7 @@ order of magnitude q: the n-gram is put into the filter once for each level from
 and a reader probes level after level until one is missing. The filter is split into
 segments by the n-gram's hash; each segment is counted and built by one task, and the
 joined filter is broadcast to the workers. It holds no n-grams, only about twelve bits for
-each stored level, and grows with the corpus; ``fewest`` sets how often a pair must occur
-to be stored.
+each stored level, and grows with the corpus. Every pair is stored, also those seen once.
 
 Beside the model's score, each text gets an exact word-frequency score. Counts of the most
 frequent words are looked up in a table of fixed size; all other words are joined with the
@@ -102,14 +101,13 @@ def _places(keys: np.ndarray, level: int, sizes: np.ndarray) -> np.ndarray:
     return ((spread * sizes.astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
 
 
-def build_segment(keys: np.ndarray, counts: np.ndarray, fewest: int) -> np.ndarray:
+def build_segment(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The filter bytes for one segment's partial counts."""
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     keys, counts = keys[first], np.add.reduceat(counts.astype(np.int64), first)
-    stored = (counts >= fewest) | (keys & np.uint64(1)).astype(bool)
-    keys, levels = keys[stored], np.log2(counts[stored]).astype(np.int64) + 1
+    levels = np.log2(counts).astype(np.int64) + 1
     size = max(64, -(-BITS_PER_LEVEL * int(levels.sum()) // 8) * 8)
     bits = np.zeros(size, bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
@@ -118,7 +116,7 @@ def build_segment(keys: np.ndarray, counts: np.ndarray, fewest: int) -> np.ndarr
     return np.packbits(bits, bitorder="little")
 
 
-def count_filter(docs: DataFrame, text_column: str, tokens: int, fewest: int) -> CountFilter:
+def count_filter(docs: DataFrame, text_column: str, tokens: int) -> CountFilter:
     """Count words and pairs over all texts and build their filter, segment by segment."""
     bits = max(0, -(-tokens // SEGMENT_TOKENS) - 1).bit_length()
     shift = 64 - bits
@@ -133,7 +131,7 @@ def count_filter(docs: DataFrame, text_column: str, tokens: int, fewest: int) ->
 
     def build(key: tuple, group: pa.Table) -> pa.Table:
         join = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind)
-        made = build_segment(join("keys", np.uint64), join("counts", np.uint32), fewest)
+        made = build_segment(join("keys", np.uint64), join("counts", np.uint32))
         return pa.table({"segment": pa.array([key[0].as_py()], pa.int64()), "bits": pa.array([made.tobytes()], pa.binary())})
 
     counted = docs.select(text_bytes(text_column).alias("text")).mapInArrow(run, "segment long, keys binary, counts binary")
@@ -148,7 +146,6 @@ def score_texts(
     training: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
-    fewest: int = 2,
     head_words: int = HEAD_WORDS,
 ) -> DataFrame:
     """Score every text of ``docs`` with a model of the texts of ``training``.
@@ -165,7 +162,7 @@ def score_texts(
     head = counts.orderBy(F.desc("count"), "word").limit(head_words).toPandas()  # bounded by head_words
     order = np.argsort(head["word"].to_numpy(np.int64).view(np.uint64))
     known = head["word"].to_numpy(np.int64).view(np.uint64)[order], head["count"].to_numpy(np.float64)[order]
-    model = docs.sparkSession.sparkContext.broadcast((count_filter(training, text_column, total, fewest), *known))
+    model = docs.sparkSession.sparkContext.broadcast((count_filter(training, text_column, total), *known))
     mass = total + SMOOTHING * (distinct + 1)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
