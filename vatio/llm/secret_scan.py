@@ -3,7 +3,9 @@
 Three patterns find assigned credentials, cloud access keys and long hexadecimal runs.
 Every other long run of letters and digits is judged by two models of character pairs, one
 of random strings and one of ordinary identifiers: it is reported when its log-likelihood
-ratio passes a threshold. Both models are trained from labelled samples and come down to
+ratio passes a threshold. Where ordinary words outweigh a random string in one run, as in a
+long address, the parts between separators are judged, and neighbours that pass together
+are reported. Both models are trained from labelled samples and come down to
 one small table of scores per character pair.
 
 Scanning is built-in Spark expressions over one row at a time: nothing is shuffled and no
@@ -97,6 +99,43 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
     return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(SPANS))
 
 
+def _random_stretches(run: Column, scores: list[float], threshold: float) -> Column:
+    """The stretches of whole parts of a run whose summed score passes the threshold.
+
+    A stretch ends with its highest sum; it is closed once the sum has fallen from there by
+    the threshold, and dropped once the sum is not positive."""
+    parts = F.transform(
+        _matches(run["text"], "[A-Za-z0-9]+", "random"),
+        lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end"), likelihood_ratio(p["text"], scores).alias("score")),
+    )
+    state = lambda start, end, total, best, spans: F.struct(
+        start.alias("start"), end.alias("end"), total.alias("total"), best.alias("best"), spans.alias("spans")
+    )
+    zero, nowhere = F.lit(0.0), F.lit(-1)
+
+    def closed(s: Column) -> Column:
+        start, text = run["start"] + s["start"], F.substring(run["text"], s["start"] + 1, s["end"] - s["start"])
+        span = F.struct(start.alias("start"), run["rank"].alias("rank"), (run["start"] + s["end"]).alias("end"), text.alias("text"))
+        return F.when(s["best"] > threshold, F.concat(s["spans"], F.array(span))).otherwise(s["spans"])
+
+    def add(s: Column, part: Column) -> Column:
+        total = s["total"] + part["score"]
+        start, higher = F.when(s["start"] < 0, part["start"]).otherwise(s["start"]), total > s["best"]
+        end = F.when(higher, part["end"]).otherwise(s["end"])
+        over = (total <= 0) | (total < s["best"] - threshold)
+        return F.when(over, state(nowhere, nowhere, zero, zero, closed(s))).otherwise(
+            state(start, end, total, F.greatest(total, s["best"]), s["spans"])
+        )
+
+    return F.aggregate(parts, state(nowhere, nowhere, zero, zero, F.array().cast(SPANS)), add, closed)
+
+
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the spans, so that all other positions stay."""
+    blank = lambda t, s: F.overlay(t, F.repeat(F.lit(" "), s["end"] - s["start"]), s["start"] + 1)
+    return F.when(F.size(spans) > 0, F.aggregate(spans, text, blank)).otherwise(text)
+
+
 def _with_spans(docs: DataFrame, scores: list[float], text_column: str, threshold: float) -> DataFrame:
     """The documents with the columns ``_base_spans`` and ``_spans``."""
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -106,10 +145,12 @@ def _with_spans(docs: DataFrame, scores: list[float], text_column: str, threshol
         _matches(text, ACCESS_KEY, "access"),
         _matches(text, HEXADECIMAL, "hex"),
     )
-    found = docs.withColumns({"_base_spans": F.array_sort(F.concat(*fixed)), "_spans": _matches(text, CANDIDATE, "random")})
-    apart = lambda c: ~F.exists("_base_spans", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
-    random = F.filter("_spans", lambda c: apart(c) & (likelihood_ratio(c["text"], scores) > threshold))
-    return found.withColumn("_spans", F.array_sort(F.concat("_base_spans", random)))
+    found = docs.withColumn("_base_spans", F.array_sort(F.concat(*fixed)))
+    found = found.withColumn("_rest", _blanked(text, F.col("_base_spans")))
+    found = found.withColumn("_spans", _matches(F.col("_rest"), CANDIDATE, "random")).drop("_rest")
+    whole = lambda run: likelihood_ratio(run["text"], scores) > threshold
+    judged = lambda run: F.when(whole(run), F.array(run)).otherwise(_random_stretches(run, scores, threshold))
+    return found.withColumn("_spans", F.array_sort(F.concat("_base_spans", F.flatten(F.transform("_spans", judged)))))
 
 
 def find_secrets(
