@@ -6,12 +6,33 @@ Every function takes the session and the folder that holds the tables ``document
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vatio.llm import exact_dedup, html_text, language_model, near_duplicates, packing, quality_classifier, quality_rules, secret_scan, sentence_pieces, warc
+from vatio.llm import (
+    exact_dedup,
+    html_text,
+    language_model,
+    near_duplicates,
+    packing,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    sentence_pieces,
+    url_filter,
+    warc,
+)
 from vatio.llm.common import fold
 
+URL_RULES = """
+SELECT * FROM VALUES
+    ('net', '/', 'block'),
+    ('example.net', '/en/', 'allow'),
+    ('example.com', '/de/', 'block'),
+    ('org', '/fr/', 'allow')
+AS rules (host, path, verdict)
+"""
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -42,10 +63,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts of the fixed patterns, and all spans."""
     docs = _table(spark, folder, "documents")
     found = secret_scan.find_secrets(docs, secret_scan.train(secret_scan.labelled_samples(docs)))
-    counts = [
-        F.size(F.filter("base_spans", lambda s, rank=rank: s["rank"] == rank)).cast("long").alias(f"n_{kind}")
-        for rank, kind in enumerate(secret_scan.KINDS[:3])
-    ]
+
+    def count_of(rank: int) -> Column:
+        return F.size(F.filter("base_spans", lambda span: span["rank"] == rank)).cast("long")
+
+    counts = [count_of(rank).alias(f"n_{kind}") for rank, kind in enumerate(secret_scan.KINDS[:3])]
     digest = F.sha2(secret_scan.listed(F.col("base_spans")).cast("binary"), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), secret_scan.listed(F.col("spans")).alias("spans"))
 
@@ -87,3 +109,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as training sequences; the ids of each piece as a checksum."""
     packed = packing.pack_documents(_table(spark, folder, "documents"))
     return packed.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's URL judged by the rules above."""
+    return url_filter.judge_urls(_table(spark, folder, "pages"), spark.sql(URL_RULES))
