@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from vatio.operators import loads
 
 DAY = dt.date.fromisoformat
@@ -69,3 +71,43 @@ def test_double_billing_counts_numbers_in_their_newest_load(spark):
     ])
     (got,) = loads.double_billed_transactions(tx).collect()
     assert tuple(got) == (1, 10, DAY("2025-05-01"), 5.0, 2.0, 2, 1, 5.0)
+
+
+def known_by_month(rows):
+    """The restatements, found by going through all rows again for every load."""
+    out, previous = [], {}
+    for load in sorted({r[-1] for r in rows}):
+        newest = {}
+        for row in rows:
+            if row[-1] <= load:
+                newest[row[0]] = max(newest.get(row[0], row[-1]), row[-1])
+        months = {}
+        for row in {r for r in rows if newest.get(r[0]) == r[-1] and r[3]}:
+            months.setdefault(row[3][:7], []).append(row)
+        for month, known in months.items():
+            valor = sum(r[4] for r in known)
+            out.append((DAY(load), DAY(month + "-01"), len({r[0] for r in known}), valor, sum(r[5] for r in known), previous.get(month)))
+        previous = {month: sum(r[4] for r in known) for month, known in months.items()}
+    return sorted(out)
+
+
+def test_months_are_restated_by_later_loads(spark):
+    inf = float("inf")
+    rows = [
+        (1, "2025-01-10", 10.0, 1.0, "2025-05-01"),
+        (1, "2025-01-10", 10.0, 1.0, "2025-05-01"),  # an exact repeat counts once
+        (1, "2025-01-11", 5.0, 1.0, "2025-05-01"),  # another version in the same load counts too
+        (2, "2025-01-20", 7.0, 2.0, "2025-05-01"),
+        (2, "2025-02-01", 8.0, 2.0, "2025-05-02"),  # moved to February
+        (3, "2025-03-01", inf, 1.0, "2025-05-01"),
+        (3, "2025-03-01", 4.0, 1.0, "2025-05-03"),  # an infinite amount put right
+        (4, "2025-04-01", 3.0, 1.0, "2025-05-01"),
+        (4, None, 3.0, 1.0, "2025-05-02"),  # no month any more, April is empty
+        (4, "2025-04-02", 2.0, 1.0, "2025-05-04"),
+        (5, "2025-06-01", 0.0, 0.0, "2025-05-04"),
+    ]
+    rows = [(r[0], 1, 10, *r[1:]) for r in rows]
+    tx = transactions(spark, rows).withColumn("comentarios", F.lit("nota"))
+    got = sorted(map(tuple, loads.monthly_revenue_restatements(tx).collect()))
+    assert got == known_by_month(rows)
+    assert loads.monthly_revenue_restatements(tx.where("false")).collect() == []

@@ -7,7 +7,7 @@ holds one row per load or month of a customer, or per version of one transaction
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vatio.functions.dates import month_start
@@ -84,3 +84,65 @@ def double_billed_transactions(tx: DataFrame) -> DataFrame:
     )
     excess = F.col("valor").cast("double") * (F.col("transactions") - 1)
     return numbers.where("transactions > 1").withColumn("excess_valor", excess)
+
+
+def _tallied(measure: str) -> dict[str, Column]:
+    """Sums that can be taken back by subtracting them: infinite values are only counted."""
+    value = F.col(measure).cast("double")
+    return {
+        measure: F.coalesce(F.sum(F.when(F.abs(value) < float("inf"), value)), F.lit(0.0)),
+        f"{measure}_up": F.count_if(value == float("inf")),
+        f"{measure}_down": F.count_if(value == float("-inf")),
+    }
+
+
+def _total(measure: str) -> Column:
+    up, down = F.col(f"{measure}_up") > 0, F.col(f"{measure}_down") > 0
+    return (
+        F.when(up & down, float("nan")).when(up, float("inf")).when(down, float("-inf")).otherwise(F.col(measure)).alias(measure)
+    )
+
+
+def monthly_revenue_restatements(tx: DataFrame) -> DataFrame:
+    """Each month's transactions, billed value and consumption as known at every load.
+
+    Known at a load are, for each transaccion_id, its rows in the newest load up to then that
+    holds it; rows equal in all columns count once, differing ones all. Each version adds to
+    its month when it is loaded and is taken away when a later load replaces it, so a row is
+    handled once however many loads follow; a running sum then gives the state at each load.
+    Rows without a date are in no month, but do replace earlier versions. ``previous_valor``
+    is the month's value at the preceding load, null if it had no known rows then.
+    """
+    measures = ("valor", "consumo_kwh")
+    # long comments only matter for telling rows apart
+    rows = tx.withColumn("comentarios", F.sha2("comentarios", 256)).distinct()
+    versions = rows.groupBy("transaccion_id", "fecha_ejecucion", month_start("fecha").alias("month")).agg(
+        *[column.alias(name) for measure in measures for name, column in _tallied(measure).items()]
+    )
+    later = (
+        Window.partitionBy("transaccion_id")
+        .orderBy(F.unix_date("fecha_ejecucion"))
+        .rangeBetween(1, Window.unboundedFollowing)
+    )
+    versions = versions.withColumn("replaced", F.min("fecha_ejecucion").over(later)).withColumn("transactions", F.lit(1).cast("long"))
+    sums = ["transactions", *[name for measure in measures for name in _tallied(measure)]]
+    added = versions.select(F.col("fecha_ejecucion").alias("run_date"), "month", *sums)
+    taken = versions.where("replaced IS NOT NULL").select(
+        F.col("replaced").alias("run_date"), "month", *[(-F.col(c)).alias(c) for c in sums]
+    )
+    changes = added.unionByName(taken).where("month IS NOT NULL").groupBy("run_date", "month").agg(*[F.sum(c).alias(c) for c in sums])
+
+    # from here on one row per load and month at most
+    by_month = Window.partitionBy("month").orderBy("run_date")
+    states = changes.select("run_date", "month", *[F.sum(c).over(by_month).alias(c) for c in sums])
+    loads = tx.select(F.array_sort(F.collect_set("fecha_ejecucion"))).scalar()
+    until = F.lead("run_date").over(by_month)
+    lasting = states.select("*", until.alias("until"), loads.alias("loads")).select(
+        F.explode(F.filter("loads", lambda d: (d >= F.col("run_date")) & (F.col("until").isNull() | (d < F.col("until"))))).alias("at"),
+        F.array_position("loads", F.col("at")).alias("place"), "*",
+    )
+    known = lasting.where("transactions > 0").select(F.col("at").alias("run_date"), "month", "place", "transactions", *map(_total, measures))
+    follows = F.lag("place").over(by_month) == F.col("place") - 1
+    return known.select(
+        "run_date", "month", "transactions", *measures, F.when(follows, F.lag("valor").over(by_month)).alias("previous_valor")
+    )

@@ -3,7 +3,8 @@
 For each table, in order, the run date's partition is read (a partition filter: other
 dates' files are never listed), the partition columns are dropped, and the rows are
 appended to the same-named warehouse table. A failure stops the remaining tables and is
-raised; tables loaded before it stay loaded.
+raised; tables loaded before it stay loaded. ``load_missing`` finishes such a day in a
+warehouse that commits each table's day in one step.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vatio.functions import dates
 from vatio.plans.layout import CURATED_TABLES, TableLayout
 from vatio.sources.catalog import RUN_DATE_PARTITIONS, read_run_date_partition
+from vatio.sources.warehouse import DatedWarehouse
 
 
 def run_date_rows(
@@ -53,6 +55,23 @@ def daily_warehouse_load(
     return spark.createDataFrame(rows, "table_name string, rows_loaded bigint")
 
 
+def load_missing(
+    spark: SparkSession,
+    layout: TableLayout,
+    warehouse: DatedWarehouse,
+    run_date: str | _dt.date | None = None,
+    tables: Sequence[str] = CURATED_TABLES,
+) -> list[tuple[str, int]]:
+    """Load one run date into the tables that do not have it yet, in order. A failure is
+    raised and leaves no row of the failing table; running again goes on from there.
+    Returns (table_name, rows_loaded), 0 for tables that were complete."""
+    d = dates.resolve_run_date(run_date)
+    return [
+        (table, 0 if warehouse.holds(spark, table, d) else warehouse.load_day(run_date_rows(spark, layout, table, d), table, d))
+        for table in tables
+    ]
+
+
 def warehouse_backfill(
     spark: SparkSession,
     layout: TableLayout,

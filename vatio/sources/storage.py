@@ -47,3 +47,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     reliable (it survives the loss of an executor), unlike a local checkpoint."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
