@@ -60,6 +60,18 @@ def _customers(spark, rows):
 def test_merge_keeps_earlier_customers_when_the_catalog_entry_is_lost(spark):
     layout, day = sandbox_layout(spark), dt.date(2025, 5, 8)
     history_plans.merge_customer_load(spark, _customers(spark, [(1, "Zoe", day), (2, "Luz", day)]), layout)
-    spark.sql(f"DROP TABLE {layout.name(history_plans.CURRENT_CUSTOMERS_TABLE)}")
+    spark.sql(f"DROP DATABASE {layout.database} CASCADE")
     merged = history_plans.merge_customer_load(spark, _customers(spark, [(1, "Ana", day)]), layout)
     assert {r.cliente_id: r.nombre for r in merged.collect()} == {1: "Ana", 2: "Luz"}
+
+
+def test_details_are_those_known_on_the_transaction_date(spark):
+    loads = _customers(spark, [(1, "b", D1), (1, "a", D1), (1, "a", D1), (1, "c", D3), (2, "x", D2), (None, "y", D1)])
+    after = dt.date(2025, 6, 1)
+    rows = [(1, 1, dt.date(2025, 5, 6)), (2, 1, D1), (2, 1, D1), (3, 1, D2), (4, 1, D3), (5, 1, after), (6, 2, D1), (7, 2, after), (8, None, D3), (9, 1, None), (10, 3, D3)]
+    tx = spark.createDataFrame([(*r, 1.5) for r in rows], "transaccion_id long, cliente_id long, fecha date, valor float")
+    found = history.customer_details_at_billing(tx, loads)
+    assert found.columns[-4:] == history.CUSTOMER_ATTRIBUTES
+    known = {1: None, 2: (D1, "a"), 3: (D1, "a"), 4: (D3, "c"), 5: (D3, "c"), 6: None, 7: (D2, "x"), 8: None, 9: None, 10: None}
+    got = sorted((r.transaccion_id, r.known_since, r.nombre) for r in found.collect())
+    assert got == sorted(((k, *(known[k] or (None, None))) for k, *_ in rows), key=lambda r: r[0])

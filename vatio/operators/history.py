@@ -79,3 +79,25 @@ def customer_history_versions(loads: DataFrame) -> DataFrame:
     return members.join(ranged, ["cliente_id", "fecha_ejecucion"]).select(
         "cliente_id", *CUSTOMER_ATTRIBUTES, F.col("fecha_ejecucion").alias("valid_from"), "valid_to"
     )
+
+
+def customer_details_at_billing(tx: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each transaction with its customer's details as known on its date: those of the
+    latest load up to that date that holds the customer, or nulls if there is none.
+
+    ``customers`` holds curated rows of several loads (fecha_ejecucion). Where a load holds
+    differing rows of a customer, the smallest counts. The details are looked up once per
+    customer and date, so a customer with very many transactions is a window of at most one
+    row per day, and its transactions are joined date by date.
+    """
+    details = F.min(F.struct(*CUSTOMER_ATTRIBUTES)).alias("details")
+    known = customers.groupBy("cliente_id", F.col("fecha_ejecucion").alias("at")).agg(details)
+    known = known.select("cliente_id", "at", F.struct(F.col("at").alias("known_since"), "details.*").alias("known"))
+    asked = tx.where("cliente_id IS NOT NULL AND fecha IS NOT NULL").select("cliente_id", F.col("fecha").alias("at")).distinct()
+    timeline = known.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+    # rows of one date are peers in this window, so a load counts for its own day
+    latest = F.last("known", ignorenulls=True).over(Window.partitionBy("cliente_id").orderBy("at"))
+    found = timeline.select("cliente_id", F.col("at").alias("fecha"), "asked", latest.alias("known")).where("asked")
+    return tx.join(found, ["cliente_id", "fecha"], "left").select(
+        "transaccion_id", "cliente_id", "fecha", "valor", "known.known_since", *[f"known.{a}" for a in CUSTOMER_ATTRIBUTES]
+    )

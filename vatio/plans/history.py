@@ -2,15 +2,15 @@
 
 ``merge_customer_load`` and ``merge_transaction_load`` apply one load to a table keyed
 by id: matched ids take the load's row, new ids are inserted, ids missing from the load
-keep their row. Each merge is one aggregation over the current table and the load
-(see ``vatio.operators.history``), published as a new table version so the table stays
-readable during the merge.
+keep their row. Each merge is one aggregation over the load and the current rows of the id
+ranges that it touches (see ``vatio.operators.history``). Other ranges are not read or
+written, and the table stays readable during the merge (see ``vatio.sources.ranged``).
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +20,7 @@ from vatio.operators.history import (
     merge_latest,
 )
 from vatio.plans.layout import TableLayout
-from vatio.sources.versioned import current_version, publish_version
+from vatio.sources.ranged import merge_by_range
 
 CURRENT_CUSTOMERS_TABLE = "co_clientes_actual"
 LATEST_TRANSACTIONS_TABLE = "co_transacciones_vigentes"
@@ -35,11 +35,9 @@ def _merge_into(
     attributes: list[str],
     order_col: str = "fecha_ejecucion",
 ) -> DataFrame:
-    name = layout.name(table)
-    current = current_version(spark, layout.database, table, layout.path(table))
-    merged = merge_latest(current, load, key, order_col, attributes)
-    publish_version(merged, layout.database, table, layout.path(table), uuid.uuid4().hex[:12])
-    return spark.table(name)
+    merge = partial(merge_latest, key=key, order_col=order_col, attributes=attributes)
+    merge_by_range(load, layout.database, table, layout.path(table), key, merge)
+    return spark.table(layout.name(table))
 
 
 def merge_customer_load(spark: SparkSession, load: DataFrame, layout: TableLayout) -> DataFrame:

@@ -1,6 +1,6 @@
 """Tables replaced whole by new versions, readable throughout.
 
-A merge that rewrites a table writes the new contents into a new, uniquely named version
+A job that recomputes a table writes the new contents into a new, uniquely named version
 folder and then points the catalog entry at it. Readers that already planned against
 the old version keep reading its files; new readers see the new version; nobody sees a
 half-written table. No folder is ever overwritten or removed: old versions are kept for
@@ -11,9 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from vatio.sources.catalog import ensure_database, quote_name, sql_string
 
@@ -44,23 +42,3 @@ def publish_version(
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
         spark.sql(f"CREATE TABLE {quote_name(name)} ({cols}) USING {file_format} LOCATION {sql_string(path)}")
     return name
-
-
-def newest_stored_version(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The version written last under the table's folder, or None if it holds none."""
-    try:
-        stored = spark.read.parquet(table_root.rstrip("/"))
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-    written = stored.select(F.col("v").cast("string"), F.col("_metadata.file_modification_time").alias("at"))
-    newest = written.agg(F.max_by("v", "at")).first()[0]
-    return spark.read.parquet(f"{table_root.rstrip('/')}/v={newest}") if newest else None
-
-
-def current_version(spark: SparkSession, database: str, table: str, table_root: str) -> DataFrame | None:
-    """The table's current version, or None before the first one. Where the catalog entry
-    was lost, the newest version stored in the table's folder."""
-    name = f"{database}.{table}"
-    return spark.table(name) if spark.catalog.tableExists(name) else newest_stored_version(spark, table_root)

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,8 @@ from vatio.plans.layout import (
 from vatio.sources import exports
 from vatio.sources.catalog import append_once, ensure_table
 from vatio.sources.csv import CSV_READ_OPTIONS
-from vatio.sources.versioned import current_version, publish_version
+from vatio.sources.ranged import merge_by_range
+from vatio.sources.versioned import publish_version
 
 DAILY_ROW_TOTALS_TABLE = "totales_diarios_filas"
 DAILY_CUSTOMER_TOTALS_TABLE = "totales_diarios_clientes"
@@ -217,22 +219,19 @@ def stream_customer_upsert(
     Each file is one load, curated as the customer curation does; its position in the
     arrival order (load_order, from 1) is the number ``order_pattern`` captures in its
     file path (by default the last number in the file name). The newest file holding an
-    id wins. Each batch merges into the table's current version and publishes a new one;
-    merging a replayed batch again changes nothing."""
+    id wins. Each batch rewrites the id ranges it touches; merging a replayed batch again
+    changes nothing."""
     raw = read_landing(spark, landing, exports.CUSTOMERS, file_format)
     ordered = raw.withColumn(
-        "load_order", F.regexp_extract(F.input_file_name(), order_pattern, 1).try_cast("bigint")
+        "load_order", F.regexp_extract(F.input_file_name(), order_pattern, 1).try_cast("int")
     )
     curated = cleaning.customer_text_fixes(ordered)
     curated = cleaning.normalize_phones(cleaning.filter_valid_emails(cleaning.drop_null_rows(curated)))
     table = STREAM_CURRENT_CUSTOMERS_TABLE
-    root = layout.path(table)
-    attributes = history.CUSTOMER_ATTRIBUTES
+    latest = partial(history.merge_latest, key="cliente_id", order_col="load_order", attributes=history.CUSTOMER_ATTRIBUTES)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = current_version(spark, layout.database, table, root)
-        merged = history.merge_latest(previous, batch, "cliente_id", "load_order", attributes)
-        publish_version(merged, layout.database, table, root, str(batch_id))
+        merge_by_range(batch, layout.database, table, layout.path(table), "cliente_id", latest)
         spark.catalog.refreshTable(layout.name(table))  # the batch has a session of its own
 
     w = curated.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
