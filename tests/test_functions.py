@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from vatio.functions import (
-    SPANISH_NUMBER_WORDS,
     email_domain,
     is_valid_email,
     normalized_phone,
@@ -23,8 +22,8 @@ def values(spark, items, expr, dtype="string"):
 
 
 def test_strip_accents_only_twelve_letters(spark, ansi):
-    got = values(spark, ["José", "María", "Ñandú", "Óscar", "pingüino", "à", None, "é"], strip_accents)
-    assert got == ["Jose", "Maria", "Nandu", "Oscar", "pingüino", "à", None, "é"]
+    changed, others = "áéíóúñÁÉÍÓÚÑ", "äèîõüçÄÈÎÕÜÇ"
+    assert values(spark, [changed, others, "e\u0301", None], strip_accents) == ["aeiounAEIOUN", others, "e\u0301", None]
 
 
 def test_title_case_only_space_starts_a_word(spark, ansi):
@@ -33,10 +32,8 @@ def test_title_case_only_space_starts_a_word(spark, ansi):
 
 
 def test_email_pattern_as_written(spark, ansi):
-    keep = ["user@example.com", "user@domain.co", "user.name@domain.com", "test@valid.com",
-            "a..b@x.co", "A+1@X.COM", "a@x.co\n"]
-    drop = ["invalid-email@", "@invalid.com", "missingdomain@.com", "peña@x.co", "a@x.c",
-            " a@x.co", "a@x.co\r", "a@x.co\n\n", "a b@x.co"]
+    keep = ["a..b@x.co", "A+1@X.COM", "a@x.co\n", "%@-.aa", "a@x.y.z.co"]
+    drop = ["a@", "@x.co", "a@.c", "peña@x.co", "a@x.c", " a@x.co", "a@x.co\r", "a@x.co\n\n", "a b@x.co", "a@x.c0"]
     assert values(spark, keep, is_valid_email) == [True] * len(keep)
     assert values(spark, drop, is_valid_email) == [False] * len(drop)
     assert values(spark, [None], is_valid_email) == [None]
@@ -63,12 +60,20 @@ def test_dates(spark, ansi):
     assert values(spark, items, text_date) == [d, d, d, d, d, None, None, None, None, None, None]
 
 
+NUMBER_WORDS = """
+cero uno dos tres cuatro cinco seis siete ocho nueve diez once doce trece catorce quince dieciséis
+diecisiete dieciocho diecinueve veinte veintiuno veintidós veintitrés veinticuatro veinticinco
+veintiséis veintisiete veintiocho veintinueve treinta cuarenta cincuenta sesenta setenta ochenta
+noventa cien doscientos trescientos cuatrocientos quinientos seiscientos setecientos ochocientos
+novecientos mil
+""".split()
+
+
 def test_number_words_each(spark, ansi):
-    words = list(SPANISH_NUMBER_WORDS)
-    got = values(spark, words + [w.upper() for w in words], text_number)
-    want = [float(SPANISH_NUMBER_WORDS[w]) for w in words] * 2
-    assert got == pytest.approx(want)
-    assert len(words) == 47
+    """From 0 to 30 one by one, then by tens, hundreds and the thousand."""
+    expected = [*range(30), *range(30, 100, 10), *range(100, 1001, 100)]
+    assert values(spark, NUMBER_WORDS, text_number) == expected
+    assert values(spark, [word.upper() for word in NUMBER_WORDS], text_number) == expected
 
 
 def test_number_text(spark, ansi):

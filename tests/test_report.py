@@ -51,7 +51,7 @@ def test_dataframe_form_equals_sql(spark):
 
 def test_top_k_is_planned_as_take_ordered(spark):
     lay = curated(spark)
-    top = reporting.recent_transactions(reporting.transactions_report(spark, lay.database), 3)
+    top = reporting.recent_transactions(spark, lay.database, 3)
     plan = top._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert [r.transaccion_id for r in top.collect()] == [100, 100, 100]
@@ -70,8 +70,8 @@ def test_report_csv_round_trip(spark):
 def test_salted_sql_equals_plain_sql(spark):
     lay = curated(spark, ("2025-05-08", "2025-05-09"))
     for run_date in (None, "2025-05-09"):
-        salted = reporting.transactions_report(spark, lay.database, run_date, salt_buckets=4).collect()
-        plain = reporting.transactions_report(spark, lay.database, run_date, salt_buckets=None).collect()
+        salted = reporting.transactions_report(spark, lay.database, run_date, tasks=4).collect()
+        plain = reporting.transactions_report(spark, lay.database, run_date, tasks=1).collect()
         assert salted == plain
 
 
@@ -86,3 +86,11 @@ def test_catalog_sql_restores_database_on_error(spark):
     with pytest.raises(Exception):
         catalog_sql(spark, "SELECT * FROM no_such_table", lay.database)
     assert spark.catalog.currentDatabase() == before
+
+
+def test_top_k_equals_the_start_of_the_report(spark):
+    lay = curated(spark, ("2025-05-08", "2025-05-09"))
+    for run_date in (None, "2025-05-09"):
+        whole = reporting.transactions_report(spark, lay.database, run_date).collect()
+        for k in (1, 8, 9, len(whole), len(whole) + 5):
+            assert reporting.recent_transactions(spark, lay.database, k, run_date).collect() == whole[:k]

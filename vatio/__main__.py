@@ -93,9 +93,10 @@ def main(argv: list[str] | None = None) -> None:
             spark, args.exports, layout, args.report_folder, args.run_date, args.export_format
         ).show(truncate=False)
     elif args.command == "report":
-        report = reporting.transactions_report(spark, args.database, args.run_date)
         if args.top:
-            report = reporting.recent_transactions(report, args.top)
+            report = reporting.recent_transactions(spark, args.database, args.top, args.run_date)
+        else:
+            report = reporting.transactions_report(spark, args.database, args.run_date)
         print({"rows": reporting.export_report_csv(report, args.output)})
     elif args.command == "warehouse":
         layout = TableLayout(args.tables_root, args.database)

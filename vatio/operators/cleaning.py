@@ -134,6 +134,25 @@ def curate_suppliers_frame(raw: DataFrame, run_date: str | _dt.date | None = Non
     return stamp_run_date(drop_null_rows(df), run_date)
 
 
+def parse_transactions(raw: DataFrame, dtype: str = "float") -> DataFrame:
+    """The raw transaction export with amounts and consumption as numbers and fecha as a date,
+    each null where the text gives none, and comentarios without accents."""
+    c = F.col
+    return raw.select(*TRANSACTION_COLUMNS).withColumns(
+        {
+            "valor": numbers.text_number(c("valor"), dtype),
+            "consumo_kwh": numbers.text_number(c("consumo_kwh"), dtype),
+            "comentarios": text.strip_accents(c("comentarios")),
+            "fecha": dates.text_date(c("fecha")),
+        }
+    )
+
+
+def complete_transactions(parsed: DataFrame, run_date: str | _dt.date | None = None) -> DataFrame:
+    """Parsed transactions with 0 for missing amounts and consumption, and the run date."""
+    return stamp_run_date(fill_zero(fill_zero(parsed, "valor"), "consumo_kwh"), run_date)
+
+
 def curate_transactions_frame(
     raw: DataFrame, run_date: str | _dt.date | None = None, dtype: str = "float"
 ) -> DataFrame:
@@ -142,15 +161,4 @@ def curate_transactions_frame(
     valor and consumo_kwh become numbers (0 when unreadable, null or blank), comentarios
     loses its accents, fecha becomes a date (null when it gives none) and the run date is
     stamped."""
-    c = F.col
-    df = raw.select(*TRANSACTION_COLUMNS).withColumns(
-        {
-            "valor": F.coalesce(numbers.text_number(c("valor"), dtype), F.lit(0).cast(dtype)),
-            "consumo_kwh": F.coalesce(
-                numbers.text_number(c("consumo_kwh"), dtype), F.lit(0).cast(dtype)
-            ),
-            "comentarios": text.strip_accents(c("comentarios")),
-            "fecha": dates.text_date(c("fecha")),
-        }
-    )
-    return stamp_run_date(df, run_date)
+    return complete_transactions(parse_transactions(raw, dtype), run_date)

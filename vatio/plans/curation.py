@@ -23,7 +23,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vatio.functions import dates, numbers
+from vatio.functions import dates
 from vatio.operators import cleaning, quality
 from vatio.plans.layout import (
     CUSTOMER_REJECTS_TABLE,
@@ -133,18 +133,14 @@ def curate_transactions(
     blank or unreadable) and the rows left without a date."""
     d = dates.resolve_run_date(run_date)
     obs = _observation("transactions")
-    unreadable = {
-        c: F.sum(numbers.text_number(F.col(c), dtype).isNull().cast("long"))
-        for c in ("valor", "consumo_kwh")
-    }
-    observed = raw.observe(
+    parsed = cleaning.parse_transactions(raw, dtype).observe(
         obs,
         _count().alias("rows"),
-        unreadable["valor"].alias("valor_zero_filled"),
-        unreadable["consumo_kwh"].alias("kwh_zero_filled"),
-        F.sum(dates.text_date(F.col("fecha")).isNull().cast("long")).alias("undated"),
+        F.count_if(F.col("valor").isNull()).alias("valor_zero_filled"),
+        F.count_if(F.col("consumo_kwh").isNull()).alias("kwh_zero_filled"),
+        F.count_if(F.col("fecha").isNull()).alias("undated"),
     )
-    curated = cleaning.curate_transactions_frame(observed, d, dtype)
+    curated = cleaning.complete_transactions(parsed, d)
     _write(curated, layout, TRANSACTIONS_TABLE, d, mode, file_format)
     m = obs.get
     return CurationMetrics(
@@ -222,12 +218,18 @@ def curate_export(
     mode: str = "append",
     export_format: str = "parquet",
     separator: str = ",",
+    partitions: int | None = None,
 ) -> list[CurationMetrics]:
     """Curate the three raw tables of an export folder for one run date, in order
-    customers, suppliers, transactions; the first failure stops the run and raises."""
+    customers, suppliers, transactions; the first failure stops the run and raises.
+    ``partitions`` spreads the cleaning of exports that cannot be split over so many tasks."""
     d = dates.resolve_run_date(run_date)
+
+    def export(table: str) -> DataFrame:
+        return exports.read_export(spark, export_dir, table, export_format, separator, partitions)
+
     return [
-        curate_customers(exports.read_customers(spark, export_dir, export_format, separator), layout, d, mode),
-        curate_suppliers(exports.read_suppliers(spark, export_dir, export_format, separator), layout, d, mode),
-        curate_transactions(exports.read_transactions(spark, export_dir, export_format, separator), layout, d, mode),
+        curate_customers(export(exports.CUSTOMERS), layout, d, mode),
+        curate_suppliers(export(exports.SUPPLIERS), layout, d, mode),
+        curate_transactions(export(exports.TRANSACTIONS), layout, d, mode),
     ]

@@ -32,7 +32,7 @@ def enriched_transactions(tx: DataFrame, customers: DataFrame, suppliers: DataFr
     )
     p = suppliers.select("proveedor_id", "region", F.col("nombre").alias("nombre_proveedor"))
     facts = tx.select("transaccion_id", "cliente_id", "proveedor_id", "fecha", "valor", "consumo_kwh")
-    joined = salted_join(salted_join(facts, c, "cliente_id", "left"), p, "proveedor_id", "left")
+    joined = salted_join(salted_join(facts, c, "cliente_id", "left"), p, "proveedor_id", "left", counted=facts)
     return joined.select(*ENRICHED_COLUMNS, F.date_format("fecha", "yyyy-MM").alias(MONTH_PARTITION))
 
 

@@ -98,27 +98,27 @@ def raw_column_profile(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def duplicate_transaction_ids(spark: SparkSession, export_dir: str) -> DataFrame:
     """Transaction ids exported more than once, with copies and distinct versions."""
-    return quality.duplicate_transaction_ids(exports.read_transactions(spark, export_dir))
+    return quality.duplicate_transaction_ids(exports.read_export(spark, export_dir, exports.TRANSACTIONS))
 
 
 def conflicting_customer_records(spark: SparkSession, export_dir: str) -> DataFrame:
     """Customer ids exported more than once, with the fields their copies disagree on."""
-    return quality.conflicting_customer_records(exports.read_customers(spark, export_dir))
+    return quality.conflicting_customer_records(exports.read_export(spark, export_dir, exports.CUSTOMERS))
 
 
 def email_domain_profile(spark: SparkSession, export_dir: str) -> DataFrame:
     """Rows and customers per email domain among emails that pass the curation pattern."""
-    return quality.email_domain_profile(exports.read_customers(spark, export_dir))
+    return quality.email_domain_profile(exports.read_export(spark, export_dir, exports.CUSTOMERS))
 
 
 def unparsed_measure_values(spark: SparkSession, export_dir: str) -> DataFrame:
     """Amount and consumption texts that would silently become 0, with their rows."""
-    return quality.unparsed_measure_values(exports.read_transactions(spark, export_dir))
+    return quality.unparsed_measure_values(exports.read_export(spark, export_dir, exports.TRANSACTIONS))
 
 
 def unparsed_dates(spark: SparkSession, export_dir: str) -> DataFrame:
     """Date texts that give no date, with their rows."""
-    return quality.unparsed_dates(exports.read_transactions(spark, export_dir))
+    return quality.unparsed_dates(exports.read_export(spark, export_dir, exports.TRANSACTIONS))
 
 
 # The expected-result SQL of each check, by check name.

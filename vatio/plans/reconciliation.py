@@ -1,10 +1,9 @@
-"""Reconciliation of curation runs: per run date and table, do the rows read equal the
-rows written plus the rows quarantined?
+"""Reconciliation of curation runs: does what the tables hold match what the runs report?
 
-Reads the metrics table the curation runs store (``record_metrics``) and the quarantine
-tables of customers and suppliers (transactions drop no row, so they quarantine none).
-All inputs are small per run date: one metrics row per table and the quarantined rows,
-counted per partition.
+Compares, per run date and table, the metrics that the curation runs store
+(``record_metrics``) with the rows of the curated table and of the quarantine (transactions
+drop no row, so they quarantine none). Rows are counted per partition, from the partition
+columns alone.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vatio.plans.layout import (
+    CURATED_TABLES,
     CUSTOMER_REJECTS_TABLE,
     CUSTOMERS_TABLE,
     METRICS_TABLE,
@@ -20,36 +20,26 @@ from vatio.plans.layout import (
     SUPPLIERS_TABLE,
     TableLayout,
 )
+from vatio.sources.catalog import partition_rows
 
 QUARANTINES = {CUSTOMERS_TABLE: CUSTOMER_REJECTS_TABLE, SUPPLIERS_TABLE: SUPPLIER_REJECTS_TABLE}
 
 
 def load_reconciliation(spark: SparkSession, layout: TableLayout) -> DataFrame:
-    """One row per run date and curated table: rows_read, rows_written, rows_rejected
-    (from the metrics), rows_quarantined (rows in the quarantine table's partition of
-    that date) and balanced (read = written + quarantined)."""
-    metrics = spark.table(layout.name(METRICS_TABLE)).select(
-        "fecha_ejecucion", "table_name", "rows_read", "rows_written", "rows_rejected"
+    """One row per run date and curated table: rows_read, rows_written and rows_rejected from
+    the metrics, rows_stored and rows_quarantined as the tables hold them, and balanced: all
+    rows read are stored or quarantined, and as many are stored as were written. A date
+    appended twice is not balanced."""
+    keys = ["fecha_ejecucion", "table_name"]
+    metrics = spark.table(layout.name(METRICS_TABLE)).select(*keys, "rows_read", "rows_written", "rows_rejected")
+    stored = partition_rows(spark, layout.database, CURATED_TABLES).select(*keys, F.col("rows").alias("rows_stored"))
+    set_aside = partition_rows(spark, layout.database, list(QUARANTINES.values())).select(
+        *keys, F.col("rows").alias("rows_quarantined")
     )
-    counts = None
-    for table, quarantine in QUARANTINES.items():
-        name = layout.name(quarantine)
-        if not spark.catalog.tableExists(name):
-            continue
-        c = spark.table(name).groupBy("fecha_ejecucion").agg(F.count(F.lit(1)).alias("rows_quarantined"))
-        c = c.withColumn("table_name", F.lit(table))
-        counts = c if counts is None else counts.unionByName(c)
-    if counts is None:
-        joined = metrics.withColumn("rows_quarantined", F.lit(None).cast("bigint"))
-    else:
-        joined = metrics.join(counts, ["fecha_ejecucion", "table_name"], "left")
-    quarantined = F.coalesce(F.col("rows_quarantined"), F.lit(0)).cast("bigint")
+    set_aside = set_aside.replace({name: table for table, name in QUARANTINES.items()}, subset=["table_name"])
+    joined = metrics.join(stored, keys, "left").join(set_aside, keys, "left").fillna(0, ["rows_stored", "rows_quarantined"])
+    matches = F.col("rows_read") == F.col("rows_stored") + F.col("rows_quarantined")
     return joined.select(
-        F.col("fecha_ejecucion").alias("run_date"),
-        "table_name",
-        "rows_read",
-        "rows_written",
-        "rows_rejected",
-        quarantined.alias("rows_quarantined"),
-        (F.col("rows_read") == F.col("rows_written") + quarantined).alias("balanced"),
+        F.col("fecha_ejecucion").alias("run_date"), "table_name", "rows_read", "rows_written", "rows_rejected",
+        "rows_stored", "rows_quarantined", (matches & (F.col("rows_stored") == F.col("rows_written"))).alias("balanced"),
     )

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vatio.functions import dates
-from vatio.operators.report import REPORT_SCHEMA, report_sql
+from vatio.operators.joins import join_tasks
+from vatio.operators.report import REPORT_SCHEMA, report_sql, top_k_recent
 from vatio.plans import curation
 from vatio.plans.layout import (
     CUSTOMERS_TABLE,
@@ -18,7 +19,7 @@ from vatio.plans.layout import (
     TRANSACTIONS_TABLE,
     TableLayout,
 )
-from vatio.sources.catalog import quote_name
+from vatio.sources.catalog import quote_name, read_run_date_partition
 from vatio.sources.csv import read_csv, write_csv
 
 
@@ -26,14 +27,14 @@ def transactions_report(
     spark: SparkSession,
     database: str,
     run_date: str | _dt.date | None = None,
-    salt_buckets: int | None = 32,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The transactions report as SQL against ``database``.
 
     Without ``run_date`` it covers every load the tables hold, so repeated loads
     multiply rows. With ``run_date`` all three tables are restricted to that run date's
-    partition (pruned at the scan). Hot customers and suppliers are salted over
-    ``salt_buckets`` tasks (None: plain joins). The tables are named with their
+    partition (pruned at the scan). Hot customers and suppliers are split
+    for joins over ``tasks`` tasks (default: the session's shuffle partitions; 1: plain joins). The tables are named with their
     database, so the session's current database is never changed (and queries running
     concurrently in the session are not affected)."""
     partition = dates.partition_spec(run_date) if run_date is not None else None
@@ -44,14 +45,21 @@ def transactions_report(
             f"{db}.{CUSTOMERS_TABLE}",
             f"{db}.{SUPPLIERS_TABLE}",
             partition,
-            salt_buckets,
+            tasks or join_tasks(spark),
         )
     )
 
 
-def recent_transactions(report: DataFrame, k: int = 100) -> DataFrame:
-    """The report's first k rows in its order (a sort with a limit: a top-k)."""
-    return report.limit(k)
+def recent_transactions(
+    spark: SparkSession, database: str, k: int = 100, run_date: str | _dt.date | None = None
+) -> DataFrame:
+    """The report's first k rows in its order; only these are joined."""
+    names = (TRANSACTIONS_TABLE, CUSTOMERS_TABLE, SUPPLIERS_TABLE)
+    if run_date is None:
+        tables = [spark.table(f"{database}.{name}") for name in names]
+    else:
+        tables = [read_run_date_partition(spark, f"{database}.{name}", run_date) for name in names]
+    return top_k_recent(*tables, k)
 
 
 def export_report_csv(report: DataFrame, folder: str) -> int:
@@ -74,6 +82,7 @@ def nightly_curation_run(
     report_folder: str,
     run_date: str | _dt.date | None = None,
     export_format: str = "parquet",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Curate customers, suppliers and transactions for one run date, then write the
     report over the tables as CSV. Each step raises on failure, which stops the run.
@@ -81,7 +90,7 @@ def nightly_curation_run(
     Returns one row per output (co_clientes, co_proveedores, co_transacciones, report)
     with the rows this run wrote there."""
     d = dates.resolve_run_date(run_date)
-    runs = curation.curate_export(spark, export_dir, layout, d, "append", export_format)
+    runs = curation.curate_export(spark, export_dir, layout, d, "append", export_format, partitions=partitions)
     report_rows = export_report_csv(transactions_report(spark, layout.database), report_folder)
     rows = [(m.table_name, m.rows_written) for m in runs] + [("report", report_rows)]
     return spark.createDataFrame(rows, "name string, rows bigint")

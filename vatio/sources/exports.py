@@ -51,24 +51,12 @@ def export_path(export_dir: str, table: str, fmt: str = "parquet") -> str:
     return f"{export_dir.rstrip('/')}/{table}.{fmt}"
 
 
-def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give an input read as fewer splits than the cluster has cores one round-robin
-    shuffle, so the per-row cleaning runs on every core.
-
-    An export delivered as one unsplittable file (a single Parquet row group, a
-    multi-line CSV) is otherwise cleaned by one task. Inputs with enough splits, which
-    is every input of real size, are returned unchanged: no shuffle is added."""
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
-
-
 def read_export(
-    spark: SparkSession, export_dir: str, table: str, fmt: str = "parquet", spread: bool = True, separator: str = ","
+    spark: SparkSession, export_dir: str, table: str, fmt: str = "parquet", separator: str = ",", partitions: int | None = None
 ) -> DataFrame:
     """Read one raw table of an export folder under its declared schema; ``separator`` is
-    that of CSV files."""
+    that of CSV files. ``partitions`` deals the rows out to so many tasks first: of use for an
+    export that arrives as one file that cannot be split."""
     schema = RAW_SCHEMAS[table]
     path = export_path(export_dir, table, fmt)
     if fmt == "parquet":
@@ -79,16 +67,4 @@ def read_export(
         df = read_csv(spark, path, schema=schema, sep=separator)
     else:
         raise ValueError(f"unsupported export format: {fmt}")
-    return spread_small_input(df) if spread else df
-
-
-def read_customers(spark: SparkSession, export_dir: str, fmt: str = "parquet", separator: str = ",") -> DataFrame:
-    return read_export(spark, export_dir, CUSTOMERS, fmt, separator=separator)
-
-
-def read_suppliers(spark: SparkSession, export_dir: str, fmt: str = "parquet", separator: str = ",") -> DataFrame:
-    return read_export(spark, export_dir, SUPPLIERS, fmt, separator=separator)
-
-
-def read_transactions(spark: SparkSession, export_dir: str, fmt: str = "parquet", separator: str = ",") -> DataFrame:
-    return read_export(spark, export_dir, TRANSACTIONS, fmt, separator=separator)
+    return df.repartition(partitions) if partitions else df
