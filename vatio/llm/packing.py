@@ -34,29 +34,66 @@ ENDING = re.compile(rb"(.*[a-z])([!-@\[-`{-~]+)", re.DOTALL)
 
 
 class WordTokens(dict):
-    """The token ids of each word as little-endian unsigned 32-bit integers."""
+    """The token ids of each word as little-endian unsigned 32-bit integers.
 
-    limit = 600_000
+    The first ``limit`` words stay, which include all frequent ones. Later ones go to a table
+    beside it that is emptied whenever it is full."""
+
+    limit, later_limit = 600_000, 150_000
+    joined = 200  # words tokenised in one text
 
     def __init__(self, tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.later = tokenizer, {}
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self.ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def __missing__(self, word: bytes) -> bytes:
+        return self.later[word]
+
+    def _encode_plain(self, words: list[str]) -> Iterator[bytes]:
+        """Words of letters alone have one last token each, by which their ids are told apart
+        when many are tokenised at once."""
+        groups = [words[k : k + self.joined] for k in range(0, len(words), self.joined)]
+        encodings = self.tokenizer.encode_batch_fast([" ".join(group) for group in groups], add_special_tokens=False)
+        for group, encoding in zip(groups, encodings):
+            ids = np.array(encoding.ids, "<u4")
+            ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+            if len(ends) == len(group):
+                packed, starts = ids.tobytes(), [0, *ends.tolist()]
+                yield from (packed[a:b] for a, b in zip(starts, starts[1:]))
+            else:
+                yield from self._encode_each(group)
+
+    def _encode_each(self, words: list[str]) -> Iterator[bytes]:
+        for encoding in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
+            yield array("I", encoding.ids).tobytes()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [(text if b"<|" in text else text.lower()).split() for text in texts]
-        if len(self) >= self.limit:
-            self.clear()
-        new = [word for word in set().union(*split) if word not in self]
+        if len(self.later) >= self.later_limit:
+            self.later.clear()
+
+        def unknown(words: Iterable[bytes]) -> list[bytes]:
+            return [word for word in words if word not in self and word not in self.later]
+
+        new = unknown(set().union(*split))
         if new:
+            table = self if len(self) < self.limit else self.later
             cut = {word: ENDING.fullmatch(word) for word in new if b"<|" not in word}
             parts = {part for found in cut.values() if found for part in found.groups()}
-            whole = [word for word in parts | {w for w in new if not cut.get(w)} if word not in self]
-            found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in whole], add_special_tokens=False)
-            for word, encoding in zip(whole, found):
-                self[word] = array("I", encoding.ids).tobytes()
+            plain, others = [], []
+            for word in unknown(parts | {word for word in new if not cut.get(word)}):
+                text = word.decode("utf-8", "replace")
+                (plain if text.isalpha() else others).append((word, text))
+            for words, encode in ((plain, self._encode_plain), (others, self._encode_each)):
+                table.update(zip((word for word, _ in words), encode([text for _, text in words])))
             for word, found in cut.items():
                 if found:
-                    self[word] = self[found[1]] + self[found[2]]
+                    table[word] = self[found[1]] + self[found[2]]
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
