@@ -3,9 +3,10 @@
 The model counts words and pairs of neighbouring words. A count is stored as its binary
 order of magnitude q: the n-gram is put into the filter once for each level from 1 to q,
 and a reader probes level after level until one is missing. The filter is split into
-segments by the n-gram's hash; each segment is counted and built by one task, and the
-joined filter is broadcast to the workers. It holds no n-grams, only about twelve bits for
-each stored level, and grows with the corpus. Every pair is stored, also those seen once.
+segments by the n-gram's hash. Each segment is counted and built by one task, which writes it
+to the shared checkpoint folder. From there every worker process loads the filter once, so
+nothing of it passes through the driver. It holds no n-grams, only about twelve bits for each
+stored level, and grows with the corpus. Every pair is stored, also those seen once.
 
 Beside the model's score, each text gets an exact word-frequency score. Counts of the most
 frequent words are looked up in a table of fixed size; all other words are joined with the
@@ -19,10 +20,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import dataset, fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vatio.llm.common import MIX, TokenHashes, staged, text_bytes, windows
+from vatio.sources.storage import new_folder
 
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, and before its start
 SMOOTHING = 0.1
@@ -116,8 +119,32 @@ def build_segment(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.packbits(bits, bitorder="little")
 
 
-def count_filter(docs: DataFrame, text_column: str, tokens: int) -> CountFilter:
-    """Count words and pairs over all texts and build their filter, segment by segment."""
+_loaded: dict[str, CountFilter] = {}
+
+
+def load_filter(folder: str, bits: int) -> CountFilter:
+    """Read a filter of 2**bits segments that ``store_filter`` wrote; a worker process keeps
+    the last one. Other file systems than local ones are reached through pyarrow."""
+    if folder not in _loaded:
+        _loaded.clear()
+        files, path = fs.FileSystem.from_uri(folder if ":/" in folder else f"file://{folder}")
+        stored = dataset.dataset(path, filesystem=files, format="parquet")
+        sizes = np.full(1 << bits, 64, np.int64)  # a segment without n-grams is empty
+        for batch in stored.to_batches(columns=["segment", "size"]):
+            sizes[batch.column("segment").to_numpy()] = batch.column("size").to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        joined = np.zeros(int(sizes.sum()) // 8, np.uint8)
+        for batch in stored.to_batches(columns=["segment", "bits"], batch_size=1, batch_readahead=1, fragment_readahead=1):
+            for segment, made in zip(batch.column("segment").to_pylist(), batch.column("bits")):
+                start = int(starts[segment]) // 8
+                joined[start : start + int(sizes[segment]) // 8] = np.frombuffer(made.as_buffer(), np.uint8)
+        _loaded[folder] = CountFilter(joined, starts, sizes, 64 - bits)
+    return _loaded[folder]
+
+
+def store_filter(docs: DataFrame, text_column: str, tokens: int) -> tuple[str, int]:
+    """Count words and pairs over all texts and build their filter, segment by segment.
+    Returns its folder and the binary logarithm of the number of segments."""
     bits = max(0, -(-tokens // SEGMENT_TOKENS) - 1).bit_length()
     shift = 64 - bits
 
@@ -132,13 +159,13 @@ def count_filter(docs: DataFrame, text_column: str, tokens: int) -> CountFilter:
     def build(key: tuple, group: pa.Table) -> pa.Table:
         join = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind)
         made = build_segment(join("keys", np.uint64), join("counts", np.uint32))
-        return pa.table({"segment": pa.array([key[0].as_py()], pa.int64()), "bits": pa.array([made.tobytes()], pa.binary())})
+        columns = {"segment": [key[0].as_py()], "size": [8 * len(made)], "bits": [made.tobytes()]}
+        return pa.table(columns, schema=pa.schema([("segment", pa.int64()), ("size", pa.int64()), ("bits", pa.binary())]))
 
     counted = docs.select(text_bytes(text_column).alias("text")).mapInArrow(run, "segment long, keys binary, counts binary")
-    built = dict(map(tuple, counted.groupBy("segment").applyInArrow(build, "segment long, bits binary").collect()))
-    parts = [np.frombuffer(built.get(k, bytes(8)), np.uint8) for k in range(1 << bits)]
-    sizes = np.array([8 * len(part) for part in parts], np.int64)
-    return CountFilter(np.concatenate(parts), np.cumsum(sizes) - sizes, sizes, shift)
+    folder = new_folder(docs.sparkSession, "count-filter")
+    counted.groupBy("segment").applyInArrow(build, "segment long, size long, bits binary").write.parquet(folder)
+    return folder, bits
 
 
 def score_texts(
@@ -162,11 +189,12 @@ def score_texts(
     head = counts.orderBy(F.desc("count"), "word").limit(head_words).toPandas()  # bounded by head_words
     order = np.argsort(head["word"].to_numpy(np.int64).view(np.uint64))
     known = head["word"].to_numpy(np.int64).view(np.uint64)[order], head["count"].to_numpy(np.float64)[order]
-    model = docs.sparkSession.sparkContext.broadcast((count_filter(training, text_column, total), *known))
+    frequent = docs.sparkSession.sparkContext.broadcast(known)
+    stored = store_filter(training, text_column, total)
     mass = total + SMOOTHING * (distinct + 1)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, head_keys, head_counts = model.value
+        grams, (head_keys, head_counts) = load_filter(*stored), frequent.value
         for part, texts in token_arrays(batches, 1, 300_000):
             starts = np.cumsum([0, *map(len, texts[:-1])])
             words, at = np.unique(np.concatenate(texts), return_inverse=True)
