@@ -73,6 +73,14 @@ def word_counts(docs: DataFrame, text_column: str) -> DataFrame:
     return found.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """The words seen at least so many times that no more than ``most`` reach it."""
+    times = counts.groupBy("count").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("count")).collect()
+    reached = np.cumsum([row["words"] for row in times])
+    kept = int(np.searchsorted(reached, most, side="right"))
+    return counts.where(F.col("count") >= times[kept - 1]["count"]) if kept else counts.where("false")
+
+
 @dataclass
 class CountFilter:
     """A segmented Bloom filter of n-grams and the binary order of their counts."""
@@ -186,7 +194,7 @@ def score_texts(
     """
     counts = staged(word_counts(training, text_column), "word-counts")
     distinct, total = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("count"), F.lit(0))).first()
-    head = counts.orderBy(F.desc("count"), "word").limit(head_words).toPandas()  # bounded by head_words
+    head = frequent_words(counts, head_words).toPandas()
     order = np.argsort(head["word"].to_numpy(np.int64).view(np.uint64))
     known = head["word"].to_numpy(np.int64).view(np.uint64)[order], head["count"].to_numpy(np.float64)[order]
     frequent = docs.sparkSession.sparkContext.broadcast(known)
