@@ -48,7 +48,7 @@ class TokenHashes:
 
     A word is a run of anything but ASCII white space; characters in ``apart`` form words of
     their own. The hash is a polynomial in the word's bytes modulo 2**64, mixed at the end:
-    every byte is multiplied by a power that depends on its place in the text, words are
+    every byte plus one is multiplied by a power that depends on its place in the text, words are
     summed, and each sum is divided by the power of the word's start."""
 
     base = 0xD6E8FEB86659FD93
@@ -73,7 +73,7 @@ class TokenHashes:
         starts = np.flatnonzero(begins)
         if not len(starts):
             return np.empty(0, np.uint64)
-        terms = self.up[: len(data)] * np.where(classes != 0, data, 0)
+        terms = self.up[: len(data)] * np.where(classes != 0, data + np.uint8(1), 0)
         hashes = np.add.reduceat(terms, starts) * self.down[starts]
         hashes ^= hashes >> np.uint64(32)
         return hashes * MIX

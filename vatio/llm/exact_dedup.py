@@ -105,11 +105,12 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that ``exact_duplicates`` keeps, with all their columns."""
+    """The documents that ``exact_duplicates`` keeps, with all their columns. Nulls, repeated
+    rows and empty tables are treated as there."""
     kept = exact_duplicates(docs, id_column, text_column).where("kept").select(
-        F.col(id_column).alias("_kept_id"), F.col("text_sha256").alias("_kept_digest")
+        F.col(id_column).alias("kept_id"), F.col("text_sha256").alias("kept_digest")
     )
     digest = F.sha2(ascii_lower(F.col(text_column)).cast("binary"), 256)
-    marked = docs.withColumn("_digest", digest)
-    same = marked["_digest"].eqNullSafe(kept["_kept_digest"]) & marked[id_column].eqNullSafe(kept["_kept_id"])
-    return marked.join(kept, same, "left_semi").dropDuplicates([id_column, "_digest"]).drop("_digest")
+    marked = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), digest.alias("digest"))
+    same = marked["digest"].eqNullSafe(kept["kept_digest"]) & marked["id"].eqNullSafe(kept["kept_id"])
+    return marked.join(kept, same, "left_semi").dropDuplicates(["id", "digest"]).select("row.*")

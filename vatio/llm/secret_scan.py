@@ -44,7 +44,8 @@ def labelled_samples(docs: DataFrame, text_column: str = "text", rows: int = SAM
     Digests of ``rows`` texts, written in base 64 and in capitals, are random strings; the
     words of the same texts, joined the way code and addresses join them, are identifiers.
     """
-    texts = docs.select(F.col(text_column).alias("t")).where(F.length("t") > 0).limit(rows)
+    texts = docs.select(F.col(text_column).alias("t")).where(F.length("t") > 0)
+    texts = texts.orderBy(F.xxhash64("t"), "t").limit(rows)  # the same ones however the rows are stored
     digests = [F.unhex(F.sha2(F.concat(F.lit(str(k)), "t").cast("binary"), 512)) for k in range(8)]
     apart = r"[^A-Za-z0-9]+"
     samples = [(write(digest), True) for digest in digests for write in (F.base64, F.hex)]
@@ -137,20 +138,20 @@ def _blanked(text: Column, spans: Column) -> Column:
 
 
 def _with_spans(docs: DataFrame, scores: list[float], text_column: str, threshold: float) -> DataFrame:
-    """The documents with the columns ``_base_spans`` and ``_spans``."""
-    text = F.coalesce(F.col(text_column), F.lit(""))
+    """Each document as the column ``row``, with its ``base_spans`` and ``spans``."""
+    text = F.coalesce(F.col("row")[text_column], F.lit(""))
     long_value = lambda s: F.char_length(F.regexp_extract(s["text"], ASSIGNED, 2)) >= 6
     fixed = (
         F.filter(_matches(text, ASSIGNED, "assign"), long_value),
         _matches(text, ACCESS_KEY, "access"),
         _matches(text, HEXADECIMAL, "hex"),
     )
-    found = docs.withColumn("_base_spans", F.array_sort(F.concat(*fixed)))
-    found = found.withColumn("_rest", _blanked(text, F.col("_base_spans")))
-    found = found.withColumn("_spans", _matches(F.col("_rest"), CANDIDATE, "random")).drop("_rest")
+    found = docs.select(F.struct("*").alias("row")).withColumn("base_spans", F.array_sort(F.concat(*fixed)))
+    found = found.withColumn("rest", _blanked(text, F.col("base_spans")))
+    found = found.withColumn("spans", _matches(F.col("rest"), CANDIDATE, "random")).drop("rest")
     whole = lambda run: likelihood_ratio(run["text"], scores) > threshold
     judged = lambda run: F.when(whole(run), F.array(run)).otherwise(_random_stretches(run, scores, threshold))
-    return found.withColumn("_spans", F.array_sort(F.concat("_base_spans", F.flatten(F.transform("_spans", judged)))))
+    return found.withColumn("spans", F.array_sort(F.concat("base_spans", F.flatten(F.transform("spans", judged)))))
 
 
 def find_secrets(
@@ -163,19 +164,21 @@ def find_secrets(
     ``KINDS`` and its text. A null text has no spans. Rows that repeat an id are scanned
     one by one; an empty table gives no rows.
     """
-    found = _with_spans(docs.select(id_column, text_column), scores, text_column, threshold)
-    return found.withColumnsRenamed({"_base_spans": "base_spans", "_spans": "spans"})
+    return _with_spans(docs.select(id_column, text_column), scores, text_column, threshold).select("row.*", "base_spans", "spans")
 
 
 def redact_secrets(
     docs: DataFrame, scores: list[float], text_column: str = "text", size_column: str | None = None, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The documents, with all their columns, and a mark in place of each secret. The new
-    length of the text is put into ``size_column`` if one is named. Null texts stay null."""
-    done = _with_spans(docs, scores, text_column, threshold).withColumn(text_column, redacted(F.col(text_column), F.col("_spans")))
+    length of the text is put into ``size_column`` if one is named. Null texts stay null,
+    repeated rows stay repeated, and an empty table gives an empty one."""
+    found = _with_spans(docs, scores, text_column, threshold)
+    done = found.select("row", redacted(F.col("row")[text_column], F.col("spans")).alias("text"))
+    new = {text_column: F.col("text")}
     if size_column:
-        done = done.withColumn(size_column, F.char_length(text_column).cast("long"))
-    return done.select(*docs.columns)
+        new[size_column] = F.char_length("text").cast("long")
+    return done.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def listed(spans: Column) -> Column:

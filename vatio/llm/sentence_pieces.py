@@ -21,6 +21,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 from itertools import groupby
 from uuid import uuid4
 
@@ -79,14 +80,24 @@ class PieceEncoder:
 
     def merged(self, text: str, until: int = 1) -> list[str]:
         """Merge neighbours in the order of their ranks, down to ``until`` pieces."""
-        parts = list(text)
-        while len(parts) > until:
-            joint = [(self.ranks[a + b], k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ranks]
-            if not joint:
-                break
-            k = min(joint)[1]
-            parts[k : k + 2] = [parts[k] + parts[k + 1]]
-        return parts
+        parts: list[str | None] = list(text)
+        left, size = len(parts), len(parts)
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        waiting = [(self.ranks[a + b], k, a + b) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ranks]
+        heapify(waiting)
+        while waiting and left > until:
+            _, k, joint = heappop(waiting)
+            follower = after[k]
+            if parts[k] is None or follower == size or parts[k] + parts[follower] != joint:
+                continue  # one of the two has been merged since
+            parts[k], parts[follower], after[k] = joint, None, after[follower]
+            left -= 1
+            if after[k] < size:
+                before[after[k]] = k
+            for first in (before[k], k):
+                if first >= 0 and after[first] < size and (pair := parts[first] + parts[after[first]]) in self.ranks:
+                    heappush(waiting, (self.ranks[pair], first, pair))
+        return [part for part in parts if part is not None]
 
     def halves(self, piece: str) -> list[str]:
         """The two pieces whose merge makes this one."""

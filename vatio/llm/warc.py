@@ -178,7 +178,9 @@ def read_records(index: DataFrame, id_column: str = "page_id") -> DataFrame:
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names=names)
 
     wanted = index.select("file", "offset", "length", F.col(id_column).cast("string").alias("id"))
-    spread = wanted.repartition("file", F.floor(F.col("offset") / SLICE_BYTES)).sortWithinPartitions("file", "offset")
+    # the index is small, but what a task reads for it is not
+    slices = index.agg(F.ceil(F.sum("length") / SLICE_BYTES)).first()[0] or 1
+    spread = wanted.repartition(slices, "file", F.floor(F.col("offset") / SLICE_BYTES)).sortWithinPartitions("file", "offset")
     schema = "id string, record_type string, url string, refers_to string, payload_digest string, payload_bytes long, payload binary"
     records = spread.mapInArrow(read, schema)
     return records.withColumns({"id": F.col("id").cast(kind), "refers_to": F.col("refers_to").cast(kind)}).withColumnRenamed("id", id_column)
