@@ -8,6 +8,7 @@ them caches, counts or collects.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -134,11 +135,12 @@ def curate_suppliers_frame(raw: DataFrame, run_date: str | _dt.date | None = Non
     return stamp_run_date(drop_null_rows(df), run_date)
 
 
-def parse_transactions(raw: DataFrame, dtype: str = "float") -> DataFrame:
+def parse_transactions(raw: DataFrame, dtype: str = "float", keep: Sequence[str] = ()) -> DataFrame:
     """The raw transaction export with amounts and consumption as numbers and fecha as a date,
-    each null where the text gives none, and comentarios without accents."""
+    each null where the text gives none, and comentarios without accents. Columns named in
+    ``keep`` follow unchanged."""
     c = F.col
-    return raw.select(*TRANSACTION_COLUMNS).withColumns(
+    return raw.select(*TRANSACTION_COLUMNS, *keep).withColumns(
         {
             "valor": numbers.text_number(c("valor"), dtype),
             "consumo_kwh": numbers.text_number(c("consumo_kwh"), dtype),

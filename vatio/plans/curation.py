@@ -35,7 +35,7 @@ from vatio.plans.layout import (
     TableLayout,
 )
 from vatio.sources import exports
-from vatio.sources.catalog import save_table
+from vatio.sources.catalog import quote_name, save_table
 
 METRICS_COLUMNS = [
     "table_name", "rows_read", "rows_written", "rows_rejected", "valor_zero_filled",
@@ -154,6 +154,31 @@ def curate_transactions(
     )
 
 
+def append_changed_transactions(
+    raw: DataFrame, layout: TableLayout, run_date: str | _dt.date | None = None
+) -> list[str]:
+    """Curate a transaction export whose columns differ from earlier ones and append it.
+
+    Columns that the curation does not know pass through unchanged. New ones join the table,
+    where earlier loads hold null; those that the export lacks are null in its rows. A missing
+    column of the curation itself raises before anything is written. Returns the new columns."""
+    spark, name = raw.sparkSession, layout.name(TRANSACTIONS_TABLE)
+    known = {*cleaning.TRANSACTION_COLUMNS, *cleaning.STAMP_COLUMNS}
+    further = [c for c in raw.columns if c not in known]
+    rows = cleaning.complete_transactions(cleaning.parse_transactions(raw, keep=further), run_date)
+    added = []
+    if spark.catalog.tableExists(name):
+        stored = spark.table(name).schema
+        added = [c for c in further if c not in stored.names]
+        if added:
+            fields = ", ".join(f"`{c}` {raw.schema[c].dataType.simpleString()}" for c in added)
+            spark.sql(f"ALTER TABLE {quote_name(name)} ADD COLUMNS ({fields})")
+        missing = [f for f in stored if f.name not in rows.columns]
+        rows = rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing})
+    _write(rows, layout, TRANSACTIONS_TABLE, run_date, "append", "parquet")
+    return added
+
+
 def quarantine_customer_rejects(
     raw: DataFrame, layout: TableLayout, run_date: str | _dt.date | None = None
 ) -> int:

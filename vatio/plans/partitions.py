@@ -71,7 +71,9 @@ def _same_folder(spark: SparkSession, one: str, other: str) -> bool:
 
 
 def _point_at(spark: SparkSession, name: str, spec: Spec, folder: str) -> None:
-    spark.sql(f"ALTER TABLE {quote_name(name)} {_clause(spec)} SET LOCATION {sql_string(folder)}")
+    place = f"LOCATION {sql_string(folder)}"
+    spark.sql(f"ALTER TABLE {quote_name(name)} ADD IF NOT EXISTS {_clause(spec)} {place}")
+    spark.sql(f"ALTER TABLE {quote_name(name)} {_clause(spec)} SET {place}")
     spark.catalog.refreshTable(name)
 
 
@@ -94,16 +96,25 @@ def _bring_home(spark: SparkSession, layout: TableLayout, table: str, spec: Spec
 
 def replace_rows(rows: DataFrame, layout: TableLayout, table: str, spec: Spec, target_bytes: int | None = None) -> None:
     """Let ``rows`` take the place of everything the partition ``spec`` of a Parquet table
-    holds. ``rows`` may be read from that partition. With ``target_bytes`` the rows end up in
-    files of about that size, otherwise in as many as their tasks write."""
-    spark = rows.sparkSession
-    name, aside = layout.name(table), new_folder(spark, f"{table}-replacement")
-    columns = [c for c in spark.table(name).columns if c not in spec]
-    rows.select(*columns).write.parquet(aside)
-    _point_at(spark, name, spec, aside)
-    _bring_home(spark, layout, table, spec, target_bytes)
-    files, path = file_system(spark, aside)
-    files.delete(path, True)  # made above
+    holds; the partition may be new. ``rows`` may be read from it. With ``target_bytes`` the
+    rows end up in files of about that size, otherwise in as many as their tasks write."""
+    replace_together({table: rows}, layout, spec, target_bytes)
+
+
+def replace_together(rows: dict[str, DataFrame], layout: TableLayout, spec: Spec, target_bytes: int | None = None) -> None:
+    """``replace_rows`` for the same partition of several tables. Nothing changes for readers
+    before all rows are written; then the tables change one right after the other."""
+    written = {}
+    for table, frame in rows.items():
+        written[table] = new_folder(frame.sparkSession, f"{table}-replacement")
+        columns = [c for c in frame.sparkSession.table(layout.name(table)).columns if c not in spec]
+        frame.select(*columns).write.parquet(written[table])
+    for table, frame in rows.items():
+        _point_at(frame.sparkSession, layout.name(table), spec, written[table])
+    for table, frame in rows.items():
+        _bring_home(frame.sparkSession, layout, table, spec, target_bytes)
+        files, path = file_system(frame.sparkSession, written[table])
+        files.delete(path, True)  # made above
 
 
 def finish_replacements(spark: SparkSession, layout: TableLayout, table: str) -> list[Spec]:

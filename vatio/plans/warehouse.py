@@ -13,11 +13,13 @@ import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vatio.functions import dates
 from vatio.plans.layout import CURATED_TABLES, TableLayout
+from vatio.plans.partitions import finish_replacements, replace_rows
 from vatio.sources.catalog import RUN_DATE_PARTITIONS, read_run_date_partition
-from vatio.sources.warehouse import DatedWarehouse
+from vatio.sources.warehouse import LOAD_DATE, DatedWarehouse
 
 
 def run_date_rows(
@@ -92,3 +94,41 @@ def warehouse_backfill(
             rows.append((day, table, n))
         day += _dt.timedelta(days=1)
     return spark.createDataFrame(rows, "run_date date, table_name string, rows_loaded bigint")
+
+
+def _differences(curated: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per load date, how many rows each side has that the other lacks. Rows are compared in
+    all columns and as often as they occur; nulls are equal."""
+    columns = [c for c in loaded.columns if c != LOAD_DATE]
+    # a digest stands for the row, so that long texts are not shuffled
+    row = F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256).alias("row")
+    sides = curated.select(LOAD_DATE, row, F.lit(1).alias("n")).unionByName(loaded.select(LOAD_DATE, row, F.lit(-1).alias("n")))
+    balance = sides.groupBy(LOAD_DATE, "row").agg(F.sum("n").alias("n"))
+    return balance.groupBy(F.col(LOAD_DATE).alias("run_date")).agg(
+        F.sum(F.greatest("n", F.lit(0))).alias("missing_rows"), F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("surplus_rows")
+    )
+
+
+def warehouse_repair(
+    spark: SparkSession, layout: TableLayout, warehouse: DatedWarehouse, tables: Sequence[str] = CURATED_TABLES
+) -> DataFrame:
+    """Bring the warehouse's days back in line with the curated tables.
+
+    Each run date of a curated table whose warehouse rows differ is replaced as a whole, in
+    one step for readers; equal ones, and days that only the warehouse has, stay untouched.
+    Returns table_name, run_date, the missing_rows and surplus_rows found, and the
+    warehouse_rows of the date afterwards."""
+    stored = TableLayout(root=warehouse.location, database=warehouse.schema)
+    found = []
+    for table in tables:
+        curated = spark.table(layout.name(table)).drop(*RUN_DATE_PARTITIONS)
+        warehouse.ensure(curated, table)
+        finish_replacements(spark, stored, table)
+        loaded = spark.table(warehouse.table_name(table))
+        days = {r["run_date"]: r for r in _differences(curated, loaded).collect()}
+        for run_date, rows in curated.groupBy(LOAD_DATE).count().collect():
+            missing, surplus = days[run_date]["missing_rows"], days[run_date]["surplus_rows"]
+            if missing or surplus:
+                replace_rows(run_date_rows(spark, layout, table, run_date), stored, table, {LOAD_DATE: run_date.isoformat()})
+            found.append((table, run_date, missing, surplus, rows))
+    return spark.createDataFrame(found, "table_name string, run_date date, missing_rows bigint, surplus_rows bigint, warehouse_rows bigint")

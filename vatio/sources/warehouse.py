@@ -112,12 +112,15 @@ class DatedWarehouse:
         self._enter(spark, table, run_date)  # in case a load stopped just before this
         return True
 
+    def ensure(self, df: DataFrame, table: str) -> str:
+        """Make the table for rows like those of ``df`` if it is missing; returns its name."""
+        ensure_database(df.sparkSession, self.schema, f"{self.location.rstrip('/')}/_database")
+        path = f"{self.location.rstrip('/')}/{table}"
+        return ensure_table(df.sparkSession, df, self.schema, table, path, partition_cols=(LOAD_DATE,))
+
     def load_day(self, df: DataFrame, table: str, run_date: _dt.date) -> int:
         """Add the rows of one load date; raises if the table has that date already."""
-        spark = df.sparkSession
-        ensure_database(spark, self.schema, f"{self.location.rstrip('/')}/_database")
-        path = f"{self.location.rstrip('/')}/{table}"
-        name = ensure_table(spark, df, self.schema, table, path, partition_cols=(LOAD_DATE,))
+        spark, name = df.sparkSession, self.ensure(df, table)
         columns = spark.table(name).columns
         if set(columns) != set(df.columns):
             raise ValueError(f"columns do not match warehouse table {name}: {df.columns}")
