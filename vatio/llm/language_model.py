@@ -32,7 +32,7 @@ SMOOTHING = 0.1
 BACKOFF = 20.0  # weight of the word's own frequency in the chance of a pair
 HEAD_WORDS = 300_000
 FLUSH_TOKENS = 2_000_000
-SEGMENT_TOKENS = 4_000_000
+SEGMENT_TOKENS = 2_000_000
 PROBES = 4
 BITS_PER_LEVEL = 12
 
@@ -157,6 +157,7 @@ def store_filter(docs: DataFrame, text_column: str, tokens: int) -> tuple[str, i
     shift = 64 - bits
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _loaded.clear()  # an earlier model is of no more use to this process
         for _, texts in token_arrays(batches, 0, FLUSH_TOKENS):
             keys, counts = np.unique(np.concatenate([_words(np.concatenate(texts)), _pairs(texts)]), return_counts=True)
             edges = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(shift % 64))
@@ -165,6 +166,7 @@ def store_filter(docs: DataFrame, text_column: str, tokens: int) -> tuple[str, i
             yield pa.record_batch([pa.array(c) for c in zip(*rows)], names=["segment", "keys", "counts"])
 
     def build(key: tuple, group: pa.Table) -> pa.Table:
+        _loaded.clear()
         join = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind)
         made = build_segment(join("keys", np.uint64), join("counts", np.uint32))
         columns = {"segment": [key[0].as_py()], "size": [8 * len(made)], "bits": [made.tobytes()]}
