@@ -93,3 +93,12 @@ def test_long_quoted_text_in_a_malformed_record_is_quarantined(spark):
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("note", T.StringType())])
     clean, quarantine = split_csv_records(spark, folder, schema, new_folder(spark, "split"))
     assert clean.count() == 1 and [r.reason for r in quarantine.collect()] == ["bad_id"]
+
+
+def test_exports_are_cut_into_files_that_tasks_share(spark):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("nota", T.StringType())])
+    rows = [(k, f"línea {k}\notra") for k in range(10)]
+    folder = new_folder(spark, "cut")
+    write_csv(spark.createDataFrame(rows, schema).coalesce(1), folder, records_per_file=3)
+    back = read_csv(spark, folder, schema)
+    assert len(back.inputFiles()) == 4 and sorted(map(tuple, back.collect())) == rows
