@@ -31,8 +31,9 @@ END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, and before
 SMOOTHING = 0.1
 BACKOFF = 20.0  # weight of the word's own frequency in the chance of a pair
 HEAD_WORDS = 300_000
-FLUSH_TOKENS = 2_000_000
-SEGMENT_TOKENS = 2_000_000
+# tokens that a worker process counts at once, and those behind a segment: they bound its memory
+FLUSH_TOKENS = 500_000
+SEGMENT_TOKENS = 500_000
 PROBES = 4
 BITS_PER_LEVEL = 12
 

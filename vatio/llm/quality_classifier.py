@@ -85,12 +85,13 @@ def _with_bias(slots: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def fit(examples: Iterable[tuple[np.ndarray, np.ndarray, int]], slots: int, passes: int) -> np.ndarray:
-    """Weights (the bias last) after ``passes`` rounds over the examples."""
-    rows = [(*_with_bias(at, x), label) for at, x, label in examples]
+    """Weights (the bias last) after ``passes`` rounds over the examples. These stay as they
+    come; the bias, which widens their numbers, is added to one at a time."""
+    rows = list(examples)
     model = Ftrl(slots)
     for _ in range(passes):
         for at, x, label in rows:
-            model.learn(at, x, label)
+            model.learn(*_with_bias(at, x), label)
     return model.weights().astype(np.float32)
 
 
