@@ -2,6 +2,8 @@
 
 from helpers import raw_frames
 from vatio.operators import cleaning
+from vatio.sources import exports
+from vatio.sources.storage import new_folder
 
 
 def plan(df):
@@ -38,3 +40,13 @@ def test_report_joins_on_salted_keys_when_dimensions_are_large(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "SortMergeJoin [cliente_id" in p and "c_salt" in p and "p_salt" in p
     assert "BroadcastHashJoin" in p  # the bounded hot-key lists only
+
+
+def test_only_small_exports_are_dealt_out(spark, monkeypatch):
+    folder = new_folder(spark, "export")
+    raw_frames(spark)[2].write.parquet(exports.export_path(folder, exports.TRANSACTIONS))
+    read = lambda: exports.read_export(spark, folder, exports.TRANSACTIONS, partitions=8)
+    rows = read().collect()
+    assert "Exchange" in plan(read())
+    monkeypatch.setattr(exports, "DEALT_BYTES", 0)
+    assert "Exchange" not in plan(read()) and sorted(map(str, read().collect())) == sorted(map(str, rows))
