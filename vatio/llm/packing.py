@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from vatio.llm.common import text_bytes
+from vatio.llm.common import held, text_bytes
 
 END_ID = 1
 SEQUENCE_LENGTH = 2048
@@ -97,19 +97,16 @@ class WordTokens(dict):
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
-_loaded: dict[int, WordTokens] = {}
-
-
 def _word_tokens(definition: str) -> WordTokens:
     """One table per worker process, shared by the tasks it runs."""
-    key = hash(definition)
-    if key not in _loaded:
+
+    def load() -> WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        _loaded.clear()
-        _loaded[key] = WordTokens(Tokenizer.from_str(definition))
-    return _loaded[key]
+        return WordTokens(Tokenizer.from_str(definition))
+
+    return held(("word tokens", hash(definition)), load)
 
 
 def piece_lengths(tokens: int, limit: int = SEQUENCE_LENGTH) -> list[int]:
@@ -152,8 +149,8 @@ def pack_documents(
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _word_tokens(definition.value).encode
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                part, out = batch.slice(first, 1000), []
+            for first in range(0, batch.num_rows, 250):
+                part, out = batch.slice(first, 250), []
                 for key, found in zip(part[0].to_pylist(), encode(part[1].to_pylist())):
                     ids = found + end
                     total, start = len(ids) // 4, 0

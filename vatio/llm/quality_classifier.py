@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vatio.llm.common import MIX, TokenHashes, by_row, text_bytes
+from vatio.llm.common import MIX, TokenHashes, by_row, held, text_bytes
 
 SLOT_BITS = 18
 TRAINING_ROWS = 20_000
@@ -49,6 +49,10 @@ class NgramSlots:
         return slots.astype(np.int32), weights / max(float(np.linalg.norm(weights)), SHORT)
 
 
+def _slots(bits: int) -> NgramSlots:
+    return held(("slots", bits), lambda: NgramSlots(bits))
+
+
 @dataclass
 class Ftrl:
     """Follow-the-regularised-leader state of a logistic regression; slot -1 is the bias."""
@@ -121,7 +125,7 @@ def train(
     labelled = texts.join(F.broadcast(sample), "_id").select("_id", "_text", "_label")
 
     def features():
-        slots_of = NgramSlots(bits)
+        slots_of = _slots(bits)
 
         def row(key, text, label):
             slots, x = slots_of(text)
@@ -149,7 +153,7 @@ def quality(docs: DataFrame, weights: np.ndarray, text_column: str = "text") ->
 
     @F.pandas_udf("double")
     def probability(texts: pd.Series) -> pd.Series:
-        slots_of, w = NgramSlots(bits), shared.value
+        slots_of, w = _slots(bits), shared.value
         return pd.Series([_probability(w, *slots_of(text)) for text in texts], dtype="float64")
 
     return probability(text_bytes(text_column))
