@@ -5,6 +5,7 @@ import random
 import pytest
 
 from helpers import CUSTOMER_DDL
+from vatio.operators import matching
 from vatio.operators.matching import customer_probable_matches
 
 FIRST = "Ana Luis Marta Jorge Elena Pablo Rosa Diego Clara Iván Nuria Óscar Lucía Hugo Alba Mario".split()
@@ -61,3 +62,22 @@ def test_new_numbers_and_spelling_change_nothing_else(spark, earlier):
 
 def test_empty_exports(spark, earlier):
     assert matches(spark, [], earlier[:3]) == {} == matches(spark, earlier[:3], [])
+
+
+def test_pairs_of_a_shared_key_are_not_stored(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(matching, "cut_lineage", lambda df: stored.append(df.count()) or df)
+    # 50 customers of one phone in both exports are 2,500 pairs
+    office = [(k, f"{chr(97 + k % 25) * 4} {k:04d}", "oficial", None, "6011112233") for k in range(50)]
+    matches(spark, office, [(k + 100, *row) for k, *row in office])
+    assert sum(stored) <= 50 * 3  # a name is equal, close or different
+
+
+def test_customers_exported_often_are_compared_alike(spark, earlier, monkeypatch):
+    before = earlier[:200] + [(3, *row) for _, *row in earlier[200:230]]
+    later = [(k + 1000, mistyped(name, 2), *row) for k, name, *row in before]
+    found = matches(spark, before, later)
+    assert len(found) > 190 and found[1003][0] == 3
+    for most_rows in (0, 1000):  # all customers by pair, then none
+        monkeypatch.setattr(matching, "MOST_ROWS", most_rows)
+        assert matches(spark, before, later) == {new: (old, pytest.approx(p)) for new, (old, p) in found.items()}
